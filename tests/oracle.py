@@ -39,8 +39,9 @@ def _norm(v):
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    rows = df.collect()
-    return df.columns, [tuple(r) for r in rows]
+    """Collect through Arrow, which keeps timestamps in UTC and allows year 1."""
+    table = df.toArrow()
+    return df.columns, [tuple(r.values()) for r in table.to_pylist()]
 
 
 def assert_same(spark_df, sql: str, tables_dir: str) -> None:
