@@ -53,3 +53,20 @@ def order_by_category(df: DataFrame, c: str, order: tuple[str, ...]) -> DataFram
     """Sort by position in ``order``; unknown values last, by text."""
     pos = F.nullif(F.array_position(F.array(*[F.lit(x) for x in order]), F.col(c)), F.lit(0))
     return df.orderBy(pos.asc_nulls_last(), F.col(c).asc_nulls_last())
+
+
+def group_medians(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts).
+
+    Rows are given a global ordinal by (group, value), so one very large group
+    is spread over many range partitions instead of being held by one task;
+    each group's first ordinal and size then locate its middle rows.
+    """
+    kept = df.where(F.col(value).isNotNull()).select(group, value)
+    ranked = with_ordinal(kept, [F.col(group).asc(), F.col(value).asc()], "__ord")
+    stats = ranked.groupBy(group).agg(F.min("__ord").alias("__start"), F.count(F.lit(1)).alias("__n"))
+    pos = F.col("__ord") - F.col("__start") + 1
+    lower = F.floor((F.col("__n") + 1) / 2)
+    upper = F.floor(F.col("__n") / 2) + 1
+    middle = ranked.join(stats, group).where((pos == lower) | (pos == upper))
+    return middle.groupBy(group).agg(F.avg(value).alias(name))
