@@ -54,7 +54,7 @@ def usable_rows(listing: DataFrame, crawls: DataFrame) -> DataFrame:
     )
 
 
-def _winner_struct(df: DataFrame) -> Column:
+def winner_struct() -> Column:
     """Struct ordered by version, then observation time, then the row's values (a total order)."""
     rest = [c for c in STATE_COLUMNS if c not in ("drive_item_id", "version", "observed_at")]
     return F.struct(F.col("version"), F.col("observed_at"), F.col("change"), *[F.col(c) for c in rest])
@@ -62,7 +62,7 @@ def _winner_struct(df: DataFrame) -> Column:
 
 def latest_versions(usable: DataFrame) -> DataFrame:
     """The winning observation of every item, deletes included (tombstones)."""
-    best = usable.groupBy("drive_item_id").agg(F.max(_winner_struct(usable)).alias("w"))
+    best = usable.groupBy("drive_item_id").agg(F.max(winner_struct()).alias("w"))
     return best.select("drive_item_id", "w.*")
 
 

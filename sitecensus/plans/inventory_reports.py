@@ -68,7 +68,7 @@ def units_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.units_by_family(view_units(spark, tables_dir))
 
 
-def units_in_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def units_in_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statement units of files in the view, unchanged."""
     return view_units(spark, tables_dir).select(
         "file_path", "company_id", "statement_family", "period", "periods", "sheet_name", "unit_index", "extracted_at"
