@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecensus.operators import summaries as S
-from sitecensus.operators.scope import filter_inventory, units_in_scope
+from sitecensus.operators import scope as scope_ops
+from sitecensus.operators.scope import filter_inventory
 from sitecensus.sources.tables import load_files, load_units, table_path
 
 
@@ -25,7 +26,7 @@ def view_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statement units whose file is in the view."""
     units = load_units(spark, table_path(tables_dir, "statement_units"))
-    return units_in_scope(units, view_files(spark, tables_dir))
+    return scope_ops.units_in_scope(units, view_files(spark, tables_dir))
 
 
 def inventory_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +113,4 @@ def browser_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_site_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitecensus.operators.scope import default_site_copies as choose
-
-    return choose(all_files(spark, tables_dir))
+    return scope_ops.default_site_copies(all_files(spark, tables_dir))
