@@ -72,8 +72,8 @@ def in_window(period: str | Column, end=None, years: int = 4) -> Column:
     """The text is a real month 'YYYY-MM' inside the window."""
     p = C.col_of(period)
     first, last = window_bounds(end, years)
-    day = F.make_date(F.substring(p, 1, 4).cast("int"), F.substring(p, 6, 2).cast("int"), F.lit(1))
-    return C.is_valid_month(p) & day.between(first, last)
+    # Fixed-width 'YYYY-MM' text sorts like the months it names.
+    return C.is_valid_month(p) & p.between(F.date_format(first, "yyyy-MM"), F.date_format(last, "yyyy-MM"))
 
 
 def month_spine(spark: SparkSession, end: dt.date | str | Column | None = None, years: int = 4) -> DataFrame:

@@ -39,10 +39,9 @@ def search_files(files: DataFrame, query: str = "") -> DataFrame:
     q = (query or "").strip().lower()
     if not q:
         return files
-    pattern = F.lit(q)
     return files.where(
-        F.coalesce(F.lower(F.col("file_name")).rlike(pattern), F.lit(False))
-        | F.coalesce(F.lower(F.col("file_path")).rlike(pattern), F.lit(False))
+        F.coalesce(F.lower(F.col("file_name")).rlike(q), F.lit(False))
+        | F.coalesce(F.lower(F.col("file_path")).rlike(q), F.lit(False))
     )
 
 

@@ -7,6 +7,7 @@ written, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def current_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine failing feed rows into their own table; return the quarantined rows."""
     listing, crawls = _feed(spark, tables_dir)
-    checked = L.check_listing_rows(listing, crawls)
+    checked = L.check_listing_rows(listing, crawls).persist(StorageLevel.MEMORY_AND_DISK)
     base = shared_dir(spark, "listing_validation")
     quarantine_dir = f"{base}/quarantine"
     passing_dir = f"{base}/passing"
@@ -39,6 +40,7 @@ def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarantine_dir,
     )
     publish(checked.where(F.col("reason").isNull()).drop("reason"), passing_dir)
+    checked.unpersist()
     return read_published(spark, quarantine_dir)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def unit_extraction_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_statement_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unusable units into their own table; return the quarantined units."""
-    checked = Q.validate_statement_units(_units(spark, tables_dir), _files(spark, tables_dir))
+    checked = Q.validate_statement_units(_units(spark, tables_dir), _files(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     base = shared_dir(spark, "unit_validation")
     publish(
         checked.where(F.col("reason").isNotNull()).select(
@@ -58,6 +59,7 @@ def validate_statement_units(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{base}/quarantine",
     )
     publish(checked.where(F.col("reason").isNull()).drop("reason"), f"{base}/passing")
+    checked.unpersist()
     return read_published(spark, f"{base}/quarantine")
 
 

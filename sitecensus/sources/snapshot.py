@@ -26,7 +26,6 @@ LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
         T.StructField("path", T.StringType()),
-        T.StructField("rows", T.LongType()),
         T.StructField("published_at", T.TimestampType()),
     ]
 )
@@ -53,8 +52,7 @@ def publish(df: DataFrame, table_dir: str) -> str:
     run_id = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
     path = os.path.join(table_dir, "data", run_id)
     df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    entry = spark.createDataFrame([(run_id, path, rows, now.replace(tzinfo=None))], LOG_SCHEMA)
+    entry = spark.createDataFrame([(run_id, path, now.replace(tzinfo=None))], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "_log"))
     return path
 

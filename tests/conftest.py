@@ -1,18 +1,19 @@
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("inventory_files", "statement_units", "listing_changes", "crawl_runs", "kind_rules")
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 def data_dir(name: str) -> str:
-    """Folder of one table set under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1)."""
+    """A table folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or odd."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     s = (
         SparkSession.builder.master("local[*]")
         .appName("sitecensus-tests")
@@ -20,9 +21,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
     s.stop()
 
@@ -30,3 +34,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def mid_dir():
+    return data_dir("sf0.01")
