@@ -111,9 +111,17 @@ def kind_label_disagreements(files: DataFrame, min_confidence: float = 0.9, seed
     )
 
 
-def statement_family_classifier(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineModel]:
-    """Predicted family for every unit row, trained on 80% of labelled rows (sheet title and path)."""
-    text = F.concat_ws(" ", F.coalesce(F.col("sheet_name"), F.lit("")), F.coalesce(F.col("file_path"), F.lit("")))
+def scored_units(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineModel]:
+    """Every unit row with its label (null if unknown), ``predicted_family`` and ``held_out``.
+
+    Features are the sheet title, as one whole-title token and as words
+    (counted twice, since the title is the main evidence), and the words of
+    the file name.
+    """
+    title = F.lower(F.trim(F.coalesce(F.col("sheet_name"), F.lit(""))))
+    whole = F.concat(F.lit("title_"), F.regexp_replace(title, "[^\\p{L}\\p{N}&]+", "_"))
+    file_name = F.regexp_extract(F.coalesce(F.col("file_path"), F.lit("")), "([^/]*)$", 1)
+    text = F.concat_ws(" ", whole, title, title, file_name)
     key = F.concat_ws(
         "\u0001",
         F.coalesce(F.col("file_path"), F.lit("")),
@@ -123,11 +131,15 @@ def statement_family_classifier(units: DataFrame, seed: int = 11) -> tuple[DataF
     )
     label = F.when(F.col("statement_family").isin(*vocab.STATEMENT_FAMILIES), F.col("statement_family"))
     examples = units.select(
-        "file_path", "unit_index", text.alias("text"), label.alias("label"), held_out(key, seed).alias("held_out")
+        "*", text.alias("text"), label.alias("label"), held_out(key, seed).alias("held_out")
     )
     train = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model, labels = fit_text_model(train)
-    scored = _predict(model, labels, examples.withColumn("__labelled", F.col("label").isNotNull()), "predicted_family")
-    return scored.select(
-        "file_path", "unit_index", "predicted_family", (F.col("held_out") & F.col("__labelled")).alias("held_out")
-    ), model
+    scored = _predict(model, labels, examples, "predicted_family")
+    return scored.withColumn("held_out", F.col("held_out") & F.col("label").isNotNull()), model
+
+
+def statement_family_classifier(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineModel]:
+    """Predicted family for every unit row, trained on 80% of labelled rows (sheet title and file name)."""
+    scored, model = scored_units(units, seed)
+    return scored.select("file_path", "unit_index", "predicted_family", "held_out"), model
