@@ -54,6 +54,14 @@ def company_month_presence(
     return P.company_month_presence(entries, _end(spark, tables_dir, end), years)
 
 
+def month_presence_top_rows(
+    spark: SparkSession, tables_dir: str, end: dt.date | str | None = None, years: int = 4, n: int = 80
+) -> DataFrame:
+    """Cells of the ``n`` companies with the most unit-months in the window (the month grid's first page)."""
+    grid = company_month_presence(spark, tables_dir, end, years)
+    return M.matrix_top_rows(grid, "company_rank", n)
+
+
 def units_by_period(spark: SparkSession, tables_dir: str, end: dt.date | str | None = None, years: int = 4) -> DataFrame:
     entries = P.month_entries(view_units(spark, tables_dir))
     return P.units_by_period(entries, _end(spark, tables_dir, end), years)
