@@ -18,9 +18,13 @@ from sitecensus.functions import vocab
 
 
 def _has_default_copy(files: DataFrame) -> Column:
-    """Scalar subquery: does any row carry one of the default site copies."""
-    flag = files.select(F.max(F.col("site_copy").isin(*vocab.DEFAULT_SITE_COPIES)).alias("has_default"))
-    return F.coalesce(flag.scalar(), F.lit(False))
+    """Scalar subquery: does any row carry one of the default site copies.
+
+    Written as "first matching row": the filter reaches the Parquet scan and
+    the limit lets Spark stop at the first hit instead of reading the column.
+    """
+    hit = files.where(F.col("site_copy").isin(*vocab.DEFAULT_SITE_COPIES)).select(F.lit(True).alias("has_default"))
+    return F.coalesce(hit.limit(1).scalar(), F.lit(False))
 
 
 def default_site_copy_condition(files: DataFrame) -> Column:

@@ -23,9 +23,15 @@ BROWSER_COLUMNS = [
 
 
 def filter_kind_format(files: DataFrame, kinds: list[str] | None = None, formats: list[str] | None = None) -> DataFrame:
-    """Facet filters: ``kinds`` None means every non-null kind, [] none; ``formats`` None or [] means no filter."""
+    """Facet filters.
+
+    ``kinds``: None means every non-null kind, [] selects nothing.
+    ``formats``: None means every non-null format, [] means no format filter.
+    """
     cond = F.col("content_kind").isNotNull() if kinds is None else F.col("content_kind").isin(*kinds)
-    if formats:
+    if formats is None:
+        cond = cond & F.col("format").isNotNull()
+    elif formats:
         cond = cond & F.col("format").isin(*formats)
     return files.where(cond)
 

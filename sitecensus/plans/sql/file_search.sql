@@ -5,7 +5,7 @@ WITH f AS (
              AND site_copy IS NOT NULL))
     AND fund IS NOT NULL AND company_id IS NOT NULL AND company_id <> '(unassigned)'
 ), m AS (
-  SELECT * FROM f WHERE content_kind IS NOT NULL
+  SELECT * FROM f WHERE content_kind IS NOT NULL AND format IS NOT NULL
 ), p AS (
   SELECT row_number() OVER (ORDER BY company_id NULLS LAST, content_kind NULLS LAST, file_name NULLS LAST,
       file_path NULLS LAST, fund NULLS LAST, site_copy NULLS LAST, kind_source NULLS LAST, format NULLS LAST,
