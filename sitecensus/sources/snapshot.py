@@ -132,3 +132,80 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], META_SCHEMA)
+
+
+# Metadata written by the discovery exporter next to its snapshot: one
+# multi-line JSON object with totals, kind counts, the commonest extensions as
+# [extension, count] pairs, download scopes and per-folder counts.
+EXPORT_META_SCHEMA = T.StructType(
+    [
+        T.StructField("generated_at", T.StringType()),
+        T.StructField("exported_at", T.StringType()),
+        T.StructField("source_inventory", T.StringType()),
+        T.StructField("file_count", T.LongType()),
+        T.StructField("unit_count", T.LongType()),
+        T.StructField("precomputed", T.BooleanType()),
+        T.StructField(
+            "totals",
+            T.StructType(
+                [
+                    T.StructField("all_files", T.LongType()),
+                    T.StructField("all_size_mb", T.DoubleType()),
+                    T.StructField("excel_pdf", T.LongType()),
+                    T.StructField("excel", T.LongType()),
+                    T.StructField("pdf", T.LongType()),
+                    T.StructField("excel_pdf_size_mb", T.DoubleType()),
+                ]
+            ),
+        ),
+        T.StructField("content_kind_counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("extension_top", T.ArrayType(T.ArrayType(T.StringType()))),
+        T.StructField(
+            "download_scopes",
+            T.MapType(
+                T.StringType(),
+                T.StructType(
+                    [
+                        T.StructField("files", T.LongType()),
+                        T.StructField("size_mb", T.DoubleType()),
+                        T.StructField("eta_minutes_at_3MBps", T.DoubleType()),
+                        T.StructField("note", T.StringType()),
+                    ]
+                ),
+            ),
+        ),
+        T.StructField("statement_files_by_top_folder", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("candidate_files_by_top_folder", T.MapType(T.StringType(), T.LongType())),
+        T.StructField(
+            "site",
+            T.StructType(
+                [
+                    T.StructField("displayName", T.StringType()),
+                    T.StructField("webUrl", T.StringType()),
+                    T.StructField("id", T.StringType()),
+                ]
+            ),
+        ),
+    ]
+)
+
+
+def read_export_metadata(spark: SparkSession, path: str) -> DataFrame:
+    """The exporter's metadata object as one typed row; no rows when the file is missing.
+
+    Times become UTC timestamps (unparseable text gives null) and the
+    ``[extension, count]`` pairs become structs.
+    """
+    try:
+        raw = spark.read.schema(EXPORT_META_SCHEMA).option("multiLine", True).json(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        raw = spark.createDataFrame([], EXPORT_META_SCHEMA)
+    pairs = F.transform(
+        "extension_top",
+        lambda p: F.struct(p[0].alias("extension"), p[1].try_cast("long").alias("files")),
+    )
+    return raw.withColumn("generated_at", F.col("generated_at").try_cast("timestamp")).withColumn(
+        "exported_at", F.col("exported_at").try_cast("timestamp")
+    ).withColumn("extension_top", pairs)

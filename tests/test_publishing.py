@@ -50,3 +50,26 @@ def test_refresh_is_repeatable(spark, small_dir):
     first = rows_of(feed_jobs.refresh_inventory_from_listing(spark, small_dir))
     second = rows_of(feed_jobs.refresh_inventory_from_listing(spark, small_dir))
     assert first == second
+
+
+def test_exporter_metadata_is_typed(spark, tmp_path):
+    # Made-up metadata object in the exporter's layout.
+    text = """{
+      "generated_at": "2026-07-21T08:00:00Z",
+      "exported_at": "2026-07-27T09:30:00+00:00",
+      "totals": {"all_files": 10, "all_size_mb": 1.5, "excel_pdf": 6, "excel": 2, "pdf": 4, "excel_pdf_size_mb": 1.25},
+      "content_kind_counts": {"model": 3, "other": 3},
+      "extension_top": [[".pdf", 4], [".xlsx", 2], ["(none)", 1]],
+      "download_scopes": {"statements": {"files": 1, "size_mb": 0.5, "eta_minutes_at_3MBps": 0.0, "note": "x"}},
+      "statement_files_by_top_folder": {"a": 1},
+      "candidate_files_by_top_folder": {"a": 2},
+      "site": {"displayName": "Example", "webUrl": "https://docs.example.net", "id": "site-1"},
+      "source_inventory": "inventory.parquet", "file_count": 10, "unit_count": 4, "precomputed": true
+    }"""
+    path = tmp_path / "meta.json"
+    path.write_text(text)
+    row = snapshot.read_export_metadata(spark, str(path)).first()
+    assert row.exported_at.hour == 9 and row.totals.excel == 2
+    assert [(e.extension, e.files) for e in row.extension_top] == [(".pdf", 4), (".xlsx", 2), ("(none)", 1)]
+    assert row.download_scopes["statements"].files == 1
+    assert snapshot.read_export_metadata(spark, str(tmp_path / "absent.json")).count() == 0
