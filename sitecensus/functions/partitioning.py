@@ -1,0 +1,22 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits than cores.
+
+    For CPU-heavy row work such as regular-expression matching. A large
+    input already arrives in many splits and is left alone (no extra
+    shuffle); a small one (a single Parquet row group is one split) is dealt
+    round-robin so the work runs on every core.
+
+    Call it on a table as read: counting the splits of a plan that contains
+    shuffles would run those shuffles under adaptive execution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -49,48 +49,71 @@ def read_rules(rules: DataFrame) -> list[KindRule]:
     return [KindRule(r.rule_id, r.priority, r.applies_to, r.pattern, r.content_kind) for r in rows]
 
 
-def _first_match(text: Column, rules: list[KindRule], source: str) -> Column:
+def _first_match(text: Column, rules: list[KindRule], offset: int) -> Column:
+    """1-based position (plus ``offset``) of the first rule whose pattern matches ``text``, else null."""
     expr = None
-    for r in rules:
+    for i, r in enumerate(rules, start=offset + 1):
         hit = F.coalesce(text.rlike("(?i)" + r.pattern), F.lit(False))
-        value = F.struct(F.lit(r.content_kind).alias("kind"), F.lit(source).alias("source"), F.lit(r.rule_id).cast("long").alias("rule_id"))
-        expr = F.when(hit, value) if expr is None else expr.when(hit, value)
-    return expr if expr is not None else F.lit(None)
+        expr = F.when(hit, F.lit(i)) if expr is None else expr.when(hit, F.lit(i))
+    return expr if expr is not None else F.lit(None).cast("int")
 
 
-def kind_match(rules: list[KindRule], file_name: str = "file_name", file_path: str = "file_path") -> Column:
-    """Struct(kind, source, rule_id) of the first matching rule, or ('other', 'none', null).
+def rule_position(rules: list[KindRule], file_name: str = "file_name", file_path: str = "file_path") -> Column:
+    """Position of the deciding rule in ``name_rules + path_rules`` order, null when none matches.
 
     Name rules test the file name; path rules test the folder part of the
-    path (everything before its last '/', with a leading '/').
+    path (everything before its last '/', with a leading '/'). Only this
+    integer comes out of the pattern chain, so the chain is evaluated once
+    per row however many columns are derived from it.
     """
+    name_rules = [r for r in rules if r.applies_to == "name"]
+    path_rules = [r for r in rules if r.applies_to == "path"]
     folder = F.when(F.col(file_path).isNotNull(), F.concat(F.lit("/"), C.parent_folder(file_path)))
-    by_name = _first_match(F.col(file_name), [r for r in rules if r.applies_to == "name"], "filename")
-    by_path = _first_match(folder, [r for r in rules if r.applies_to == "path"], "path")
-    fallback = F.struct(
-        F.lit("other").alias("kind"), F.lit("none").alias("source"), F.lit(None).cast("long").alias("rule_id")
+    return F.coalesce(_first_match(F.col(file_name), name_rules, 0), _first_match(folder, path_rules, len(name_rules)))
+
+
+def _ordered(rules: list[KindRule]) -> list[tuple[KindRule, str]]:
+    return [(r, "filename") for r in rules if r.applies_to == "name"] + [
+        (r, "path") for r in rules if r.applies_to == "path"
+    ]
+
+
+def _lookup(values: list, position: Column, default) -> Column:
+    arr = F.array(*[F.lit(v) for v in values]) if values else None
+    if arr is None:
+        return F.lit(default)
+    return F.coalesce(F.try_element_at(arr, position), F.lit(default))
+
+
+def with_rule_kind(files: DataFrame, rules: list[KindRule]) -> DataFrame:
+    """Add ``content_kind``, ``kind_source`` and ``rule_id`` of the deciding rule ('other', 'none', null)."""
+    ordered = _ordered(rules)
+    positioned = files.withColumn("__rule", rule_position(rules))
+    return positioned.select(
+        *[c for c in files.columns if c not in ("content_kind", "kind_source", "rule_id")],
+        _lookup([r.content_kind for r, _ in ordered], F.col("__rule"), "other").alias("content_kind"),
+        _lookup([src for _, src in ordered], F.col("__rule"), "none").alias("kind_source"),
+        F.when(F.col("__rule").isNotNull(), _lookup([int(r.rule_id) for r, _ in ordered], F.col("__rule"), None))
+        .cast("long")
+        .alias("rule_id"),
     )
-    return F.coalesce(by_name, by_path, fallback)
 
 
 def classify_content(files: DataFrame, rules: DataFrame | list[KindRule]) -> DataFrame:
     """Add ``content_kind``, ``kind_source``, ``rule_id`` and ``is_core_kind`` from ordered rules."""
     compiled = read_rules(rules) if isinstance(rules, DataFrame) else rules
-    base = files.drop(*[c for c in ("content_kind", "kind_source", "rule_id", "is_core_kind") if c in files.columns])
-    with_match = base.withColumn("__kind", kind_match(compiled))
-    return (
-        with_match.withColumn("content_kind", F.col("__kind.kind"))
-        .withColumn("kind_source", F.col("__kind.source"))
-        .withColumn("rule_id", F.col("__kind.rule_id"))
-        .withColumn("is_core_kind", F.col("content_kind").isin(*vocab.CORE_KINDS))
-        .drop("__kind")
-    )
+    base = files.drop(*[c for c in ("is_core_kind",) if c in files.columns])
+    return with_rule_kind(base, compiled).withColumn("is_core_kind", F.col("content_kind").isin(*vocab.CORE_KINDS))
 
 
 def classification_agreement(files: DataFrame, rules: DataFrame | list[KindRule]) -> DataFrame:
     """Files per (exported kind, rule kind) pair, and whether the two agree."""
     compiled = read_rules(rules) if isinstance(rules, DataFrame) else rules
-    pairs = files.select("content_kind", kind_match(compiled)["kind"].alias("rule_kind"))
+    ordered = _ordered(compiled)
+    position = rule_position(compiled)
+    pairs = files.select("content_kind", position.alias("__rule")).select(
+        "content_kind", _lookup([r.content_kind for r, _ in ordered], F.col("__rule"), "other").alias("rule_kind")
+    )
     return pairs.groupBy("content_kind", "rule_kind").agg(F.count(F.lit(1)).alias("files")).withColumn(
         "agrees", F.coalesce(F.col("content_kind") == F.col("rule_kind"), F.lit(False))
     )

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecensus.functions.partitioning import spread_for_cpu
 from sitecensus.operators import enrich as E
 from sitecensus.operators import listing as L
 from sitecensus.session import shared_dir
@@ -73,7 +74,7 @@ def derive_file_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = read_table(spark, tables_dir, "inventory_files")
+    files = spread_for_cpu(read_table(spark, tables_dir, "inventory_files"))
     rules = read_table(spark, tables_dir, "kind_rules")
     return E.classify_content(files, rules).select(
         "file_path", "file_name", "content_kind", "kind_source", "rule_id", "is_core_kind"
@@ -81,7 +82,7 @@ def classify_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = read_table(spark, tables_dir, "inventory_files")
+    files = spread_for_cpu(read_table(spark, tables_dir, "inventory_files"))
     return E.classification_agreement(files, read_table(spark, tables_dir, "kind_rules"))
 
 
