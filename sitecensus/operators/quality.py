@@ -85,7 +85,7 @@ def statement_files_without_units(scoped_files: DataFrame, units: DataFrame) ->
     statements = scoped_files.where(
         excel_pdf_flag(scoped_files) & (F.col("content_kind") == "financial_statement")
     )
-    unit_paths = units.select("file_path").where(F.col("file_path").isNotNull())
+    unit_paths = units.select("file_path").where(F.col("file_path").isNotNull()).distinct()
     missing = statements.join(unit_paths, "file_path", "left_anti")
     return missing.groupBy("file_path").agg(F.min("company_id").alias("company_id"), F.count(F.lit(1)).alias("rows"))
 

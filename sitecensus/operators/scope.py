@@ -156,8 +156,12 @@ def units_in_scope(units: DataFrame, files: DataFrame) -> DataFrame:
     """Units whose file_path is a path of ``files`` (exact text).
 
     A left semi join: repeated inventory paths never multiply units and null
-    paths never match. The inventory side is projected to its path column
-    before the shuffle; no broadcast hint, since it grows with the inventory.
+    paths never match. The inventory side is reduced to its distinct paths,
+    which Spark combines map-side, so a path repeated very many times costs
+    one row per task in the shuffle; no broadcast hint, since the path set
+    grows with the inventory.
     """
-    paths = files.select(F.col("file_path").alias("__scope_path")).where(F.col("__scope_path").isNotNull())
+    paths = (
+        files.select(F.col("file_path").alias("__scope_path")).where(F.col("__scope_path").isNotNull()).distinct()
+    )
     return units.join(paths, units["file_path"] == paths["__scope_path"], "left_semi")
