@@ -198,3 +198,26 @@ def latest_statement_period(units: DataFrame) -> DataFrame:
         F.max("row_max").alias("latest_period"),
         F.max_by("n", "row_max").alias("units"),
     )
+
+
+def statement_period_gaps(entries: DataFrame) -> DataFrame:
+    """Per assigned company and statement family: months covered, first and latest month, months missing between.
+
+    Months are reduced to distinct (company, family, month) triples first,
+    so the per-group work is bounded by the calendar, not by the units.
+    """
+    kept = entries.where(
+        C.not_unassigned("company_id") & F.col("statement_family").isNotNull() & C.is_valid_month("period")
+    )
+    months = kept.select("company_id", "statement_family", _month_number(F.col("period")).alias("m")).distinct()
+    agg = months.groupBy("company_id", "statement_family").agg(
+        F.count(F.lit(1)).alias("months"), F.min("m").alias("__first"), F.max("m").alias("__last")
+    )
+    return agg.select(
+        "company_id",
+        "statement_family",
+        _month_text(F.col("__first")).alias("first_period"),
+        _month_text(F.col("__last")).alias("latest_period"),
+        "months",
+        (F.col("__last") - F.col("__first") + 1 - F.col("months")).cast("long").alias("gap_months"),
+    )

@@ -75,5 +75,10 @@ def latest_statement_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.latest_statement_period(all_units(spark, tables_dir))
 
 
+def statement_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months covered and months missing per company and statement family, over all units."""
+    return P.statement_period_gaps(P.month_entries(all_units(spark, tables_dir)))
+
+
 def company_family_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.company_family_matrix(view_units(spark, tables_dir))
