@@ -163,3 +163,23 @@ def test_empty_inventory_gives_empty_results(spark):
     r = coverage.coverage_metrics(coverage.company_coverage(f, ranked=False)).first()
     assert (r.companies, r.full_coverage) == (0, 0)
     assert matrices.company_kind_matrix(scope.matrix_scope(f)).count() == 0
+
+
+def test_company_counts_in_every_fund_it_has_rows_in(view):
+    rows = {(r.fund, r.coverage_label): r.companies for r in coverage.fund_coverage_summary(view).collect()}
+    # A has files in north and south (score 2), B in north (score 1), C in north (score 0).
+    assert rows == {("north", "partial"): 1, ("south", "partial"): 1, ("north", "thin"): 1, ("north", "none"): 1}
+
+
+def test_coverage_gaps_list_missing_core_kinds(view):
+    gaps = {}
+    for r in coverage.coverage_gaps(view).collect():
+        gaps.setdefault(r.company_id, []).append((r.kind_order, r.missing_kind))
+    assert len(gaps["C"]) == 6 and len(gaps["A"]) == 4 and len(gaps["B"]) == 5
+    assert sorted(gaps["A"])[0] == (3, "model")
+
+
+def test_matrix_refuses_a_column_axis_that_is_not_a_vocabulary(spark):
+    df = spark.range(20).selectExpr("'r' AS row_key", "CAST(id AS STRING) AS col_key")
+    with pytest.raises(ValueError, match="labels"):
+        matrices.column_labels(df, "col_key", max_labels=10)
