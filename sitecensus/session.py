@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,30 +26,26 @@ def build_session(master: str | None = None, app: str = "sitecensus", conf: dict
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder for written tables, under the cluster's checkpoint folder.
+def work_dir(spark: SparkSession) -> str:
+    """The folder for written tables and checkpoints, shared by all machines.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Only a local-mode session without one gets a new
-    temporary folder, which is then also set as its checkpoint directory.
+    ``spark.checkpoint.dir`` names it, or else the context's checkpoint
+    directory. A session with neither uses a folder in its warehouse, which
+    every session has and which all executors reach as well.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="sitecensus-")
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, "sitecensus", *parts, uuid.uuid4().hex)
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+    )
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for written tables inside :func:`work_dir`."""
+    return os.path.join(work_dir(spark), "sitecensus", *parts, uuid.uuid4().hex)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`shared_dir`)."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        spark.sparkContext.setCheckpointDir(base)
-    else:
-        spark.sparkContext.setCheckpointDir(os.path.dirname(shared_dir(spark)))
+    """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`work_dir`)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_dir(spark))
