@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitecensus.session import ensure_checkpoint_dir
 
 _PART = "__part"
 _ROW_ID = "__row_id"
@@ -22,17 +22,16 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "rank", small:
     a partition), and the sizes of the preceding partitions are added from a
     table with one row per partition, the only part that is broadcast.
 
-    The sorted rows are persisted (memory and disk) so that the sizes and the
-    rows come from one range shuffle. A lost block is recomputed from that
-    same shuffle, whose range bounds are fixed once, and ``order`` is total,
-    so a recomputed partition holds the same rows in the same order.
+    The sorted rows are checkpointed, so that the sizes and the rows come from
+    one range shuffle whatever executors are lost later.
     """
     if small:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = (
         df.orderBy(*order)
         .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW_ID))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     sizes = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

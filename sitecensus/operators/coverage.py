@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sitecensus.functions import columns as C
 from sitecensus.functions import vocab
 from sitecensus.functions.ranking import with_ordinal
-from sitecensus.operators.scope import excel_pdf_flag
+from sitecensus.operators.scope import excel_pdf_flag, filter_inventory
 
 KIND_COUNT_COLUMNS = list(vocab.KINDS)
 HAS_COLUMNS = [f"has_{k}" for k in vocab.CORE_KINDS]
@@ -114,6 +114,21 @@ def company_coverage(files: DataFrame, ranked: bool = True) -> DataFrame:
     return rank_companies(scored).select(*SCORECARD_COLUMNS, "rank")
 
 
+def coverage_change(before: DataFrame, now: DataFrame) -> DataFrame:
+    """(company_id, content_kind, change): core kinds a company has in only one of two inventories.
+
+    Each inventory is seen in its own default view; only Excel and PDF files count.
+    """
+
+    def held(files: DataFrame, name: str) -> DataFrame:
+        core = filter_inventory(files).where(C.is_true("is_excel_pdf") & F.col("content_kind").isin(*vocab.CORE_KINDS))
+        return core.select("company_id", "content_kind").distinct().withColumn(name, F.lit(True))
+
+    both = held(before, "__before").join(held(now, "__now"), ["company_id", "content_kind"], "full")
+    change = F.when(F.col("__before").isNull(), "gained").when(F.col("__now").isNull(), "lost")
+    return both.select("company_id", "content_kind", change.alias("change")).where(F.col("change").isNotNull())
+
+
 def coverage_metrics(coverage: DataFrame) -> DataFrame:
     """Companies, fully covered ones, and those without statements or budgets."""
     return coverage.agg(

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from sitecensus.functions import columns as C
 from sitecensus.functions import vocab
 
-MAX_RULES = 10000
-
 
 def derive_file_attributes(listing: DataFrame) -> DataFrame:
     """Add extension, format, Excel/PDF flag, size in MB (2 decimals) and top folder."""
@@ -43,9 +41,7 @@ class KindRule:
 def read_rules(rules: DataFrame) -> list[KindRule]:
     """Active rules in the order they are tried: priority, then rule id."""
     active = rules.where(C.is_true("active")).orderBy("priority", "rule_id")
-    rows = active.select("rule_id", "priority", "applies_to", "pattern", "content_kind").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} active kind rules")
+    rows = active.select("rule_id", "priority", "applies_to", "pattern", "content_kind").collect()
     return [KindRule(r.rule_id, r.priority, r.applies_to, r.pattern, r.content_kind) for r in rows]
 
 

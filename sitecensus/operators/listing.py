@@ -216,6 +216,29 @@ def resumed_crawl_overlap(listing: DataFrame, crawls: DataFrame) -> DataFrame:
                       (stopped_n - again_n).alias("missing"))
 
 
+def crawl_throughput(listing: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Per crawl: items delivered by its end, items per hour, and the share of its site's items.
+
+    A crawl without ``finished_at`` ends with its latest observation. Rates
+    and shares that would divide by nothing are null.
+    """
+    seen = listing.select("crawl_id", "drive_item_id", F.col("observed_at").cast("timestamp").alias("observed_at"))
+    last = seen.groupBy("crawl_id").agg(F.max("observed_at").alias("__last"))
+    runs = crawls.join(last, "crawl_id", "left").select(
+        "crawl_id", "site_id", "status", F.col("started_at").cast("timestamp").alias("__start"),
+        F.coalesce(F.col("finished_at").cast("timestamp"), "__last").alias("__end"),
+    )
+    owned = seen.join(runs.select("crawl_id", "site_id", "__end"), "crawl_id")
+    items = owned.where(F.col("observed_at") <= F.col("__end")).groupBy("crawl_id").agg(F.count_distinct("drive_item_id").alias("items"))
+    sites = owned.groupBy("site_id").agg(F.count_distinct("drive_item_id").alias("__site"))
+    hours = (F.unix_micros("__end") - F.unix_micros("__start")) / F.lit(3.6e9)
+    found = runs.join(items, "crawl_id", "left").join(sites, "site_id", "left").withColumn("items", F.coalesce("items", F.lit(0).cast("long")))
+    return found.select(
+        "crawl_id", "status", "items", F.when(hours > 0, F.col("items") / hours).alias("items_per_hour"),
+        F.try_divide("items", "__site").alias("site_share"),
+    )
+
+
 def latest_snapshot_export(crawls: DataFrame) -> DataFrame:
     """The crawl with the newest export time (ties: smaller crawl id); no row if none was exported."""
     exported = crawls.where(F.col("exported_at").isNotNull())

@@ -1,108 +1,54 @@
 """Zero-filled count matrices with margins, in long form.
 
-The column axis of a matrix is a label vocabulary (kinds, families, site
-copies). Its labels are read first, with a bound on their number; every
-row-axis value then gets one conditional count per label in a single
-aggregate, which Spark combines map-side before the shuffle. The dense cells
-are generated from that one wide row per row-axis value, so zero-filling
-needs no join, and the rows' ranks are computed once per row value.
+The input is counted once per (row, column) pair. Everything else, totals,
+ranks and zero-filled cells, comes from that much smaller result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecensus.functions import columns as C
 from sitecensus.functions.ranking import with_ordinal
+from sitecensus.session import ensure_checkpoint_dir
 
-MAX_COLUMN_LABELS = 1000
 
+def _ranked_totals(counts: DataFrame, axis: str, rank: str) -> DataFrame:
+    totals = counts.groupBy(axis).agg(F.sum("__n").alias("__total"))
+    return with_ordinal(totals, [F.col("__total").desc(), F.col(axis).asc()], rank)
 
-def column_labels(df: DataFrame, col: str, max_labels: int = MAX_COLUMN_LABELS) -> list[str]:
-    """Distinct non-null labels of the column axis, refusing an axis that is not a vocabulary."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_labels + 1).collect()
-    if len(rows) > max_labels:
-        raise ValueError(f"column axis {col!r} has more than {max_labels} labels; put it on the row axis")
-    return sorted(r[0] for r in rows)
 
-
-def count_matrix(
-    df: DataFrame,
-    row: str,
-    col: str,
-    count_name: str = "file_count",
-    labels: list[str] | None = None,
-) -> DataFrame:
+def count_matrix(df: DataFrame, row: str, col: str, count_name: str = "file_count") -> DataFrame:
     """Long-form crosstab of row counts with margins.
 
     Output columns: ``row``, ``col``, ``count_name``, ``is_margin``,
     ``row_rank`` and ``col_rank``. Cells cover every observed row value and
-    every label, zero-filled. Row margins have ``col`` null, column margins
-    ``row`` null and the grand total both. Ranks are 1.. by total descending,
-    then label, and null on the other axis's margins. Rows whose row or
-    column value is null are left out; no input gives no rows.
+    every observed label, zero-filled. Row margins have ``col`` null, column
+    margins ``row`` null and the grand total both. Ranks are 1.. by total
+    descending, then label, and null on the other axis's margins. Rows whose
+    row or column value is null are left out; no input gives no rows.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    labels = column_labels(kept, col) if labels is None else list(labels)
-    if not labels:
-        return kept.select(
-            F.col(row),
-            F.col(col),
-            F.lit(0).cast("long").alias(count_name),
-            F.lit(True).alias("is_margin"),
-            F.lit(None).cast("int").alias("row_rank"),
-            F.lit(None).cast("int").alias("col_rank"),
-        ).limit(0)
-    slots = [f"__c{i}" for i in range(len(labels))]
-    wide = kept.groupBy(row).agg(
-        *[C.count_where(F.col(col) == F.lit(v)).alias(s) for v, s in zip(labels, slots)],
-        F.count(F.lit(1)).alias("__total"),
-    )
-    # The ordinal checkpoints the per-row table, so the four parts below read
-    # it back instead of aggregating the input four times.
-    ranked = with_ordinal(wide, [F.col("__total").desc(), F.col(row).asc()], "row_rank")
-
-    col_totals = ranked.agg(*[F.sum(s).alias(s) for s in slots]).select(
-        F.inline(F.array(*[F.struct(F.lit(v).alias(col), F.col(s).alias("__n")) for v, s in zip(labels, slots)]))
-    )
-    col_totals = col_totals.withColumn(
-        "col_rank", F.row_number().over(Window.orderBy(F.col("__n").desc(), F.col(col).asc())).cast("int")
-    )
-
-    cells = ranked.select(
-        row,
-        "row_rank",
-        F.inline(F.array(*[F.struct(F.lit(v).alias(col), F.col(s).alias("__n")) for v, s in zip(labels, slots)])),
-    ).join(F.broadcast(col_totals.select(col, "col_rank")), col)
-    cells = cells.select(
-        row, col, F.col("__n").alias(count_name), F.lit(False).alias("is_margin"), "row_rank", "col_rank"
-    )
-    row_margins = ranked.select(
-        row,
-        F.lit(None).cast("string").alias(col),
-        F.col("__total").alias(count_name),
-        F.lit(True).alias("is_margin"),
-        "row_rank",
-        F.lit(None).cast("int").alias("col_rank"),
-    )
-    col_margins = col_totals.select(
-        F.lit(None).cast("string").alias(row),
-        col,
-        F.col("__n").alias(count_name),
-        F.lit(True).alias("is_margin"),
-        F.lit(None).cast("int").alias("row_rank"),
-        "col_rank",
-    )
-    grand = ranked.agg(F.sum("__total").alias(count_name)).select(
-        F.lit(None).cast("string").alias(row),
-        F.lit(None).cast("string").alias(col),
-        F.col(count_name).cast("long").alias(count_name),
-        F.lit(True).alias("is_margin"),
-        F.lit(None).cast("int").alias("row_rank"),
-        F.lit(None).cast("int").alias("col_rank"),
-    )
-    return cells.unionByName(row_margins).unionByName(col_margins).unionByName(grand)
+    counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias("__n")).checkpoint()
+    rows = _ranked_totals(counts, row, "row_rank")
+    cols = _ranked_totals(counts, col, "col_rank")
+
+    # Every row value takes the list of labels, so a dense row is written out where its total lies.
+    labels = cols.agg(F.collect_list(F.struct(F.col(col), "col_rank"))).scalar()
+    dense = rows.select(row, "row_rank", F.inline(labels))
+    cells = dense.join(counts, [row, col], "left").withColumn("__total", F.coalesce("__n", F.lit(0)))
+
+    def part(found: DataFrame, margin: bool) -> DataFrame:
+        """The output columns of ``found``, null where it has no such axis."""
+        types = {row: "string", col: "string", "row_rank": "int", "col_rank": "int"}
+        axis = {c: (F.col(c) if c in found.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()}
+        count = F.col("__total").cast("long").alias(count_name)
+        return found.select(axis[row], axis[col], count, F.lit(margin).alias("is_margin"), axis["row_rank"], axis["col_rank"])
+
+    grand = rows.agg(F.sum("__total").alias("__total")).where(F.col("__total").isNotNull())
+    return part(cells, False).unionByName(part(rows, True)).unionByName(part(cols, True)).unionByName(part(grand, True))
 
 
 def company_kind_matrix(scoped_files: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def _end_month(end: dt.date | dt.datetime | str | Column | None) -> Column:
 
 def window_bounds(end: dt.date | str | Column | None = None, years: int = 4) -> tuple[Column, Column]:
     """First days of the window's first and last months (``12 * years`` months ending with end's)."""
-    if not 1 <= years <= 100:
-        raise ValueError("years must be between 1 and 100")
+    if years < 1:
+        raise ValueError("years must be at least 1")
     last = _end_month(end)
     return F.add_months(last, 1 - 12 * years), last
 

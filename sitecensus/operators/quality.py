@@ -67,6 +67,20 @@ def company_name_variants(files: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def folder_owner_conflicts(files: DataFrame) -> DataFrame:
+    """Folders whose own files name two or more companies, with each company's share of the files.
+
+    Spellings that differ in case, spaces or Unicode form are one company. The
+    names are normalised once each, apart from the files.
+    """
+    owned = files.where(F.col("company_id").isNotNull() & F.col("file_path").contains("/")).select("file_path", "company_id").distinct()
+    names = owned.select("company_id").distinct().withColumn("company", normal_name("company_id"))
+    named = owned.join(names.where(F.col("company") != F.lit(vocab.UNASSIGNED)), "company_id").select("file_path", "company").distinct()
+    counts = named.groupBy(C.parent_folder("file_path").alias("folder"), "company").agg(F.count(F.lit(1)).alias("files"))
+    totals = counts.groupBy("folder").agg(F.sum("files").alias("__all"), F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    return counts.join(totals, "folder").select("folder", "company", "files", (F.col("files") / F.col("__all")).alias("share"))
+
+
 def unit_company_mismatch(units: DataFrame, files: DataFrame) -> DataFrame:
     """Units whose own company differs (null-safely) from a company recorded for their file."""
     owners = files.where(F.col("file_path").isNotNull()).select(
@@ -180,7 +194,9 @@ def monthly_file_activity(files: DataFrame) -> DataFrame:
     """Files modified and their MB per company (null kept) and UTC month."""
     mod = C.iso_timestamp("lastModifiedDateTime")
     dated = files.withColumn("__mod", mod).where(F.col("__mod").isNotNull())
-    return dated.groupBy("company_id", F.date_format("__mod", "yyyy-MM").alias("month")).agg(
+    # Days since 1970 in UTC; formatting the time itself would use the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("__mod") / 86400).cast("int"))
+    return dated.groupBy("company_id", F.date_format(day, "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("files"), C.size_mb_sum("size", 2).alias("size_mb")
     )
 

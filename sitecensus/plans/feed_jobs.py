@@ -11,10 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecensus.functions.partitioning import spread_for_cpu
 from sitecensus.operators import enrich as E
 from sitecensus.operators import listing as L
-from sitecensus.session import shared_dir
+from sitecensus.operators import quality
+from sitecensus.operators.coverage import coverage_change
+from sitecensus.session import named_dir, shared_dir
 from sitecensus.sources.snapshot import publish, read_published
 from sitecensus.sources.tables import load_files, read_table, table_path
 
@@ -74,7 +75,7 @@ def derive_file_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = spread_for_cpu(read_table(spark, tables_dir, "inventory_files"))
+    files = read_table(spark, tables_dir, "inventory_files")
     rules = read_table(spark, tables_dir, "kind_rules")
     return E.classify_content(files, rules).select(
         "file_path", "file_name", "content_kind", "kind_source", "rule_id", "is_core_kind"
@@ -82,7 +83,7 @@ def classify_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = spread_for_cpu(read_table(spark, tables_dir, "inventory_files"))
+    files = read_table(spark, tables_dir, "inventory_files")
     return E.classification_agreement(files, read_table(spark, tables_dir, "kind_rules"))
 
 
@@ -92,34 +93,56 @@ def inventory_from_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.inventory_from_items(items, read_table(spark, tables_dir, "kind_rules"))
 
 
-def build_inventory_from_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the inventory built from the feed; the previous version stays until the write completes."""
-    table_dir = shared_dir(spark, "inventory_from_listing")
-    publish(inventory_from_listing(spark, tables_dir), table_dir)
-    return read_published(spark, table_dir)
+def build_inventory_from_listing(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Replace the inventory built from the feed; the previous one stays in place until the write completes.
+
+    ``table_dir`` holds the published table, by default one table in the
+    session's work folder that every run replaces.
+    """
+    table_dir = table_dir or named_dir(spark, "inventory_from_listing")
+    return spark.read.parquet(publish(inventory_from_listing(spark, tables_dir), table_dir))
 
 
 REFRESH_COLUMNS = ["drive_item_id", "file_path", "file_name", "company_id", "content_kind", "format", "size",
                    "lastModifiedDateTime"]
 
 
-def refreshed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exported inventory with the feed's touched paths replaced by its present items."""
+def refreshed_inventory(spark: SparkSession, tables_dir: str, columns: list[str] = REFRESH_COLUMNS) -> DataFrame:
+    """The exported inventory with the feed's touched paths replaced by its present items.
+
+    ``columns`` starts with ``drive_item_id``, which exported files don't have.
+    """
     listing, crawls = _feed(spark, tables_dir)
     files = load_files(spark, table_path(tables_dir, "inventory_files"))
     touched = L.usable_rows(listing, crawls).select("file_path").where(F.col("file_path").isNotNull()).distinct()
     raw_cols = [c for c in files.columns if c != "last_modified"]
     kept = files.select(*raw_cols).distinct().join(touched, "file_path", "left_anti")
-    kept = kept.select(F.lit(None).cast("string").alias("drive_item_id"), *[c for c in REFRESH_COLUMNS[1:]])
-    fresh = inventory_from_listing(spark, tables_dir).select(*REFRESH_COLUMNS)
+    kept = kept.select(F.lit(None).cast("string").alias("drive_item_id"), *columns[1:])
+    fresh = inventory_from_listing(spark, tables_dir).select(*columns)
     return kept.unionByName(fresh)
 
 
-def refresh_inventory_from_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the refreshed inventory as a new version and return it."""
-    table_dir = shared_dir(spark, "refreshed_inventory")
-    publish(refreshed_inventory(spark, tables_dir), table_dir)
-    return read_published(spark, table_dir)
+def refresh_inventory_from_listing(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Replace the refreshed inventory table and return what was written (see :func:`build_inventory_from_listing`)."""
+    table_dir = table_dir or named_dir(spark, "refreshed_inventory")
+    return spark.read.parquet(publish(refreshed_inventory(spark, tables_dir), table_dir))
+
+
+def coverage_change_since_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core document kinds that companies gained or lost since the inventory was exported."""
+    columns = ["drive_item_id", "company_id", "fund", "site_copy", "content_kind", "is_excel_pdf"]
+    now = refreshed_inventory(spark, tables_dir, columns)
+    return coverage_change(read_table(spark, tables_dir, "inventory_files"), now)
+
+
+def folder_owner_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folders of the up-to-date inventory whose files name more than one company."""
+    return quality.folder_owner_conflicts(refreshed_inventory(spark, tables_dir, ["drive_item_id", "file_path", "company_id"]))
+
+
+def crawl_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each crawl delivered items, and how much of its site it covered."""
+    return L.crawl_throughput(*_feed(spark, tables_dir))
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

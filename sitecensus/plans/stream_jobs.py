@@ -36,7 +36,7 @@ def streaming_hourly_observations(spark: SparkSession, tables_dir: str, work_dir
     work_dir = work_dir or shared_dir(spark, "hourly_stream")
     listing = S.listing_source(spark, table_path(tables_dir, "listing_changes"))
     out_dir = os.path.join(work_dir, "hourly")
-    query = S.start_update_sink(S.hourly_updates(listing), out_dir, os.path.join(work_dir, "_checkpoints", "hourly"))
+    query = S.start_update_sink(S.hourly_updates(listing), S.HOURLY_KEYS, out_dir, os.path.join(work_dir, "_checkpoints", "hourly"))
     query.awaitTermination()
     return S.read_hourly(spark, out_dir)
 
@@ -45,6 +45,6 @@ def streaming_units_by_period(spark: SparkSession, tables_dir: str, work_dir: st
     work_dir = work_dir or shared_dir(spark, "unit_month_stream")
     units = S.unit_source(spark, table_path(tables_dir, "statement_units"))
     out_dir = os.path.join(work_dir, "unit_months")
-    query = S.start_update_sink(S.unit_month_updates(units), out_dir, os.path.join(work_dir, "_checkpoints", "months"))
+    query = S.start_update_sink(S.unit_month_updates(units), S.UNIT_MONTH_KEYS, out_dir, os.path.join(work_dir, "_checkpoints", "months"))
     query.awaitTermination()
     return S.read_unit_months(spark, out_dir)

@@ -45,6 +45,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), "sitecensus", *parts, uuid.uuid4().hex)
 
 
+def named_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a table that later runs find again, inside :func:`work_dir`."""
+    return os.path.join(work_dir(spark), "sitecensus", "tables", name)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`work_dir`)."""
     if not spark.sparkContext.getCheckpointDir():

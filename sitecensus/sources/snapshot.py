@@ -13,6 +13,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +67,16 @@ def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(latest[0]["path"])
 
 
+def try_read_published(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Like :func:`read_published`, but None while nothing has been published."""
+    try:
+        return read_published(spark, table_dir)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def snapshot_record(files: DataFrame, units: DataFrame, exported_at: dt.datetime | str) -> DataFrame:
     """The metadata record of a snapshot: export time, row counts and size totals."""
     totals = S.inventory_totals(files)

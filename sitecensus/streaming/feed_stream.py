@@ -6,17 +6,17 @@ restarted job neither loses nor re-applies rows. No watermark is set: rows
 may arrive arbitrarily late or out of order and still count, which is what
 an exact final result needs.
 
-Sinks run in update mode through ``foreachBatch``: every micro-batch writes
-the keys it changed to ``<out>/batch_id=<n>``, overwriting that folder, so a
-batch replayed after a failure rewrites the same files. A reader resolves
-each key's row from its latest batch (see :func:`read_latest`); the feed's
-aggregates only ever grow, so this equals the state store's current value.
+Sinks run in update mode through ``foreachBatch``: every micro-batch is merged
+by key into a published current table, which readers see whole, before or after
+the merge. A batch replayed after a failure puts the same rows in place again.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitecensus.functions import columns as C
 from sitecensus.operators import listing as L
 from sitecensus.operators.periods import month_entries
+from sitecensus.sources.snapshot import publish, read_published, try_read_published
 from sitecensus.sources.tables import LISTING_SCHEMA, UNIT_SCHEMA
 
 
@@ -46,20 +47,27 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(stream_source_path(path))
 
 
-def _write_batches(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch_id={batch_id}")
-        )
+def _merge_into(table_dir: str, keys: list[str]):
+    """Replace the rows of the current table that the batch has new values for, and add its new keys."""
 
-    return write
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Written first, since reading the batch twice would run its aggregation twice.
+        rows = changed = batch.sparkSession.read.parquet(publish(batch, os.path.join(table_dir, "changes")))
+        current = try_read_published(batch.sparkSession, table_dir)
+        if current is not None:
+            new = changed.select(*[F.col(k).alias(f"__{k}") for k in keys])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+            rows = current.join(new, same, "left_anti").unionByName(changed)
+        publish(rows, table_dir)
+
+    return merge
 
 
 def start_update_sink(
-    updates: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, name: str | None = None
+    updates: DataFrame, keys: list[str], out_dir: str, checkpoint_dir: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Start an update-mode query whose changed keys land in ``out_dir`` per batch."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(_write_batches(out_dir))
+    """Start an update-mode query that keeps the current row of every key in the table at ``out_dir``."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(_merge_into(out_dir, keys))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
@@ -68,13 +76,6 @@ def start_update_sink(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Each key's values from the latest batch that changed it."""
-    batches = spark.read.option("basePath", out_dir).parquet(os.path.join(out_dir, "batch_id=*"))
-    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
-
-
 # ---- crawl feed: per-item current state -------------------------------------------------------
 
 
@@ -104,6 +105,7 @@ def start_listing_upsert_stream(
     """Start the item-state stream and the quarantine stream under ``work_dir``."""
     state = start_update_sink(
         item_state_updates(listing, crawls),
+        ["drive_item_id"],
         os.path.join(work_dir, "item_state"),
         os.path.join(work_dir, "_checkpoints", "item_state"),
         available_now,
@@ -121,7 +123,7 @@ def start_listing_upsert_stream(
 
 def read_item_state(spark: SparkSession, work_dir: str) -> DataFrame:
     """Present items of the current-state table (deleted items removed)."""
-    latest = read_latest(spark, os.path.join(work_dir, "item_state"), ["drive_item_id"], ["w"])
+    latest = read_published(spark, os.path.join(work_dir, "item_state"))
     return L.present_items(latest.select("drive_item_id", "w.*"))
 
 
@@ -139,6 +141,9 @@ def company_item_counts(items: DataFrame) -> DataFrame:
 # ---- crawl feed: hourly observation counts ------------------------------------------------------
 
 
+HOURLY_KEYS = ["window_start", "drive_item_id"]
+
+
 def hourly_updates(listing: DataFrame) -> DataFrame:
     """Streaming aggregate per (hour, item): rows and deletes."""
     return listing.groupBy(F.window("observed_at", "1 hour").alias("w"), F.col("drive_item_id")).agg(
@@ -149,8 +154,7 @@ def hourly_updates(listing: DataFrame) -> DataFrame:
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows, distinct items and deletes per hour of observation."""
-    latest = read_latest(spark, out_dir, ["window_start", "drive_item_id"], ["rows", "deletes"])
-    return latest.groupBy("window_start").agg(
+    return read_published(spark, out_dir).groupBy("window_start").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count("drive_item_id").alias("items"),
         F.sum("deletes").cast("long").alias("deletes"),
@@ -160,6 +164,9 @@ def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- statement units: running unit-month counts ------------------------------------------------
 
 
+UNIT_MONTH_KEYS = ["period"]
+
+
 def unit_month_updates(units: DataFrame) -> DataFrame:
     """Streaming aggregate: unit-months per real calendar month, any company."""
     entries = month_entries(units).where(C.is_valid_month("period"))
@@ -167,7 +174,7 @@ def unit_month_updates(units: DataFrame) -> DataFrame:
 
 
 def read_unit_months(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, ["period"], ["unit_count"])
+    return read_published(spark, out_dir)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

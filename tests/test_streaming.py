@@ -59,7 +59,7 @@ def test_hourly_counts_match_batch(spark, feed, tmp_path):
     listing, _ = feed
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     write_chunks(listing, src, [2, 0, 1], 3)
-    q = S.start_update_sink(S.hourly_updates(S.listing_source(spark, src, 1)), out, str(tmp_path / "ck"))
+    q = S.start_update_sink(S.hourly_updates(S.listing_source(spark, src, 1)), S.HOURLY_KEYS, out, str(tmp_path / "ck"))
     q.awaitTermination()
     want = listing.groupBy(F.window("observed_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -76,7 +76,7 @@ def test_unit_months_stream_matches_batch(spark, small_dir, tmp_path):
     units = spark.read.parquet(os.path.join(small_dir, "statement_units.parquet"))
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     write_chunks(units, src, [1, 0], 2)
-    q = S.start_update_sink(S.unit_month_updates(S.unit_source(spark, src, 1)), out, str(tmp_path / "ck"))
+    q = S.start_update_sink(S.unit_month_updates(S.unit_source(spark, src, 1)), S.UNIT_MONTH_KEYS, out, str(tmp_path / "ck"))
     q.awaitTermination()
     want = month_entries(units).where(C.is_valid_month("period")).groupBy("period").agg(
         F.count(F.lit(1)).alias("unit_count")
