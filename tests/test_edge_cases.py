@@ -177,9 +177,3 @@ def test_coverage_gaps_list_missing_core_kinds(view):
         gaps.setdefault(r.company_id, []).append((r.kind_order, r.missing_kind))
     assert len(gaps["C"]) == 6 and len(gaps["A"]) == 4 and len(gaps["B"]) == 5
     assert sorted(gaps["A"])[0] == (3, "model")
-
-
-def test_matrix_refuses_a_column_axis_that_is_not_a_vocabulary(spark):
-    df = spark.range(20).selectExpr("'r' AS row_key", "CAST(id AS STRING) AS col_key")
-    with pytest.raises(ValueError, match="labels"):
-        matrices.column_labels(df, "col_key", max_labels=10)

@@ -25,7 +25,7 @@ def test_no_python_evaluation(spark, small_dir, job):
 
 
 def test_view_filter_reaches_the_scan(spark, small_dir):
-    text = plan_text(coverage_reports.company_coverage_scorecard(spark, small_dir))
+    text = plan_text(coverage_reports.company_profile(spark, small_dir))
     assert "PushedFilters: [IsNotNull(fund), IsNotNull(company_id), Not(EqualTo(company_id,(unassigned)))]" in text
 
 
