@@ -9,6 +9,8 @@ from sitecensus.session import ensure_checkpoint_dir
 
 _PART = "__part"
 _ROW_ID = "__row_id"
+#: Bins of a median search in each unit of the value.
+BINS_PER_UNIT = 1024
 
 
 def with_ordinal(df: DataFrame, order: list[Column], name: str = "rank", small: bool = False) -> DataFrame:
@@ -50,24 +52,31 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> Dat
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def order_by_category(df: DataFrame, c: str, order: tuple[str, ...]) -> DataFrame:
-    """Sort by position in ``order``; unknown values last, by text."""
-    pos = F.nullif(F.array_position(F.array(*[F.lit(x) for x in order]), F.col(c)), F.lit(0))
-    return df.orderBy(pos.asc_nulls_last(), F.col(c).asc_nulls_last())
-
-
-def group_medians(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
+def group_medians(df: DataFrame, group: str, value: str, name: str = "median", weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts).
 
-    Rows are given a global ordinal by (group, value), so one very large group
-    is spread over many range partitions instead of being held by one task;
-    each group's first ordinal and size then locate its middle rows.
+    ``weight`` names a column that tells how often a row counts. Equal values
+    are counted before anything is sorted, and the counts are summed in narrow
+    bins of the value. Running sums over a group's bins, whose number depends
+    on the range of the values only, find the bins that hold the middle; just
+    the distinct values in those are put in order.
     """
-    kept = df.where(F.col(value).isNotNull()).select(group, value)
-    ranked = with_ordinal(kept, [F.col(group).asc(), F.col(value).asc()], "__ord")
-    stats = ranked.groupBy(group).agg(F.min("__ord").alias("__start"), F.count(F.lit(1)).alias("__n"))
-    pos = F.col("__ord") - F.col("__start") + 1
-    lower = F.floor((F.col("__n") + 1) / 2)
-    upper = F.floor(F.col("__n") / 2) + 1
-    middle = ranked.join(stats, group).where((pos == lower) | (pos == upper))
-    return middle.groupBy(group).agg(F.avg(value).alias(name))
+    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    bin_of = F.floor(F.col(value) * BINS_PER_UNIT).alias("__bin")
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(n.alias("__n"))
+    bins = counts.groupBy(group, bin_of).agg(F.sum("__n").alias("__in_bin"))
+    whole = Window.partitionBy(group)
+    bins = (
+        bins.withColumn("__before", F.sum("__in_bin").over(whole.orderBy("__bin")) - F.col("__in_bin"))
+        .withColumn("__lower", F.floor((F.sum("__in_bin").over(whole) + 1) / 2))
+        .withColumn("__upper", F.floor(F.sum("__in_bin").over(whole) / 2) + 1)
+        .where((F.col("__before") < F.col("__upper")) & (F.col("__before") + F.col("__in_bin") >= F.col("__lower")))
+    )
+    near = counts.withColumn("__bin", bin_of).join(bins, [group, "__bin"])
+    end = F.col("__before") + F.sum("__n").over(Window.partitionBy(group, "__bin").orderBy(value))
+    near = near.withColumn("__end", end)
+
+    def at(place: str) -> Column:
+        return F.max(F.when((F.col(place) <= F.col("__end")) & (F.col(place) > F.col("__end") - F.col("__n")), F.col(value)))
+
+    return near.groupBy(group).agg(((at("__lower") + at("__upper")) / 2).alias(name))

@@ -2,7 +2,7 @@
 
 Both models are Spark ML pipelines: word tokens and word pairs of the text,
 hashed term frequencies weighted by inverse document frequency, and a
-multinomial logistic regression. Training, scoring and the held-out split
+multinomial naive Bayes classifier. Training, scoring and the held-out split
 all run on the executors; the split is a seeded hash of each example, so it
 is repeatable and needs no random state.
 """
@@ -43,12 +43,14 @@ def text_pipeline(num_features: int = 1 << 16, smoothing: float = 0.1) -> Pipeli
     )
 
 
-def fit_text_model(train: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """Index the labels seen in training and fit the text pipeline.
+def fit_text_model(train: DataFrame) -> tuple[PipelineModel | None, list[str]]:
+    """Index the labels seen in training and fit the text pipeline; no model without training rows.
 
     The indexed training set is persisted for the fit, since the IDF and the
     optimiser's iterations each read it again, and released afterwards.
     """
+    if train.isEmpty():
+        return None, []
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc").fit(train)
     indexed = indexer.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -58,7 +60,12 @@ def fit_text_model(train: DataFrame) -> tuple[PipelineModel, list[str]]:
     return model, list(indexer.labels)
 
 
-def _predict(model: PipelineModel, labels: list[str], df: DataFrame, out: str) -> DataFrame:
+def _predict(model: PipelineModel | None, labels: list[str], df: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` and ``confidence``. Without a model, only an empty table has an answer."""
+    if model is None:
+        if not df.isEmpty():
+            raise ValueError("no labelled rows to learn from")
+        return df.withColumn(out, F.lit(None).cast("string")).withColumn("confidence", F.lit(None).cast("double"))
     scored = model.transform(df)
     to_label = IndexToString(inputCol="prediction", outputCol=out, labels=labels)
     return to_label.transform(scored).withColumn(
@@ -81,18 +88,17 @@ def kind_examples(files: DataFrame) -> DataFrame:
     return per_path.withColumn("text", text)
 
 
-def kind_classifier(files: DataFrame, seed: int = 7) -> tuple[DataFrame, PipelineModel]:
+def kind_classifier(files: DataFrame, seed: int = 7) -> tuple[DataFrame, PipelineModel | None]:
     """Predicted kind and confidence for every distinct path, trained on 80% of labelled paths."""
     examples = kind_examples(files).withColumn("held_out", held_out(F.col("file_path"), seed))
     train = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model, labels = fit_text_model(train)
     scored = _predict(model, labels, examples, "predicted_kind")
-    unlabelled = examples.select("file_path", F.col("label").isNull().alias("__unlabelled"))
-    out = scored.join(unlabelled, "file_path").select(
+    out = scored.select(
         "file_path",
         "predicted_kind",
         "confidence",
-        (F.col("held_out") & ~F.col("__unlabelled")).alias("held_out"),
+        (F.col("held_out") & F.col("label").isNotNull()).alias("held_out"),
     )
     return out, model
 
@@ -111,7 +117,7 @@ def kind_label_disagreements(files: DataFrame, min_confidence: float = 0.9, seed
     )
 
 
-def scored_units(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineModel]:
+def scored_units(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineModel | None]:
     """Every unit row with its label (null if unknown), ``predicted_family`` and ``held_out``.
 
     Features are the sheet title, as one whole-title token and as words
@@ -139,7 +145,7 @@ def scored_units(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineM
     return scored.withColumn("held_out", F.col("held_out") & F.col("label").isNotNull()), model
 
 
-def statement_family_classifier(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineModel]:
+def statement_family_classifier(units: DataFrame, seed: int = 11) -> tuple[DataFrame, PipelineModel | None]:
     """Predicted family for every unit row, trained on 80% of labelled rows (sheet title and file name)."""
     scored, model = scored_units(units, seed)
     return scored.select("file_path", "unit_index", "predicted_family", "held_out"), model

@@ -112,11 +112,6 @@ def quarantined_listing_rows(listing: DataFrame, crawls: DataFrame) -> DataFrame
     )
 
 
-def passing_listing_rows(listing: DataFrame, crawls: DataFrame) -> DataFrame:
-    checked = check_listing_rows(listing, crawls)
-    return checked.where(F.col("reason").isNull()).drop("reason")
-
-
 def item_version_history(listing: DataFrame, crawls: DataFrame) -> DataFrame:
     """Validity intervals of every version of every item.
 

@@ -137,13 +137,6 @@ def validate_statement_units(units: DataFrame, files: DataFrame) -> DataFrame:
     return known.withColumn("reason", reason).drop("__known")
 
 
-def quarantined_units(units: DataFrame, files: DataFrame) -> DataFrame:
-    checked = validate_statement_units(units, files)
-    return checked.where(F.col("reason").isNotNull()).select(
-        "file_path", "company_id", "statement_family", "unit_index", "reason"
-    )
-
-
 def folder_prefixes(folder: Column) -> Column:
     """Array of struct(folder, depth) for every ancestor prefix of a folder path, itself included."""
     parts = F.split(folder, "/", -1)
@@ -206,14 +199,14 @@ def size_outliers_by_kind(files: DataFrame, threshold: float = 3.5) -> DataFrame
     kept = files.where(excel_pdf_flag(files) & F.col("content_kind").isNotNull() & (F.col("size") > 0)).select(
         "file_path", "content_kind", "size", F.log(F.col("size").cast("double")).alias("__ln")
     )
-    med = group_medians(kept, "content_kind", "__ln", "__m")
-    dev = kept.join(med, "content_kind").withColumn("__dev", F.abs(F.col("__ln") - F.col("__m")))
-    mad = group_medians(dev, "content_kind", "__dev", "__mad")
-    scored = dev.join(mad, "content_kind").where(F.col("__mad") != 0)
+    # Both medians come from the number of files per kind and size, not from the files.
+    sizes = kept.groupBy("content_kind", "__ln").agg(F.count(F.lit(1)).alias("__files"))
+    med = group_medians(sizes, "content_kind", "__ln", "__m", "__files")
+    dev = sizes.join(med, "content_kind").withColumn("__dev", F.abs(F.col("__ln") - F.col("__m")))
+    mad = group_medians(dev, "content_kind", "__dev", "__mad", "__files").where(F.col("__mad") != 0)
     z = (F.col("__ln") - F.col("__m")) / (F.lit(1.4826) * F.col("__mad"))
-    return scored.withColumn("robust_z", z).where(F.abs(F.col("robust_z")) > threshold).select(
-        "file_path", "content_kind", "size", "robust_z"
-    )
+    scored = kept.join(med.join(mad, "content_kind"), "content_kind").withColumn("robust_z", z)
+    return scored.where(F.abs(F.col("robust_z")) > threshold).select("file_path", "content_kind", "size", "robust_z")
 
 
 def infer_unassigned_company(files: DataFrame) -> DataFrame:
@@ -221,8 +214,8 @@ def infer_unassigned_company(files: DataFrame) -> DataFrame:
 
     Assigned rows are reduced to (parent folder, company) counts and spread
     to every ancestor folder; each folder keeps its leading company. Each
-    unassigned path joins its own ancestors to those folders by equality and
-    keeps the deepest hit, so no path is compared with another path.
+    distinct folder of unassigned files looks up its own ancestors there and
+    keeps the deepest hit, and the files take over what their folder found.
     """
     assigned = files.where(C.not_unassigned("company_id") & F.col("file_path").contains("/"))
     pre = assigned.groupBy(C.parent_folder("file_path").alias("__dir"), "company_id").agg(
@@ -241,15 +234,14 @@ def infer_unassigned_company(files: DataFrame) -> DataFrame:
             F.col("file_path").contains("/")
             & (F.col("company_id").isNull() | (F.col("company_id") == F.lit(vocab.UNASSIGNED)))
         )
-        .select("file_path")
+        .select("file_path", C.parent_folder("file_path").alias("__dir"))
         .distinct()
     )
-    ancestors = orphans.select("file_path", F.inline(folder_prefixes(C.parent_folder("file_path"))))
-    hits = ancestors.join(leader, "folder")
-    best = hits.groupBy("file_path").agg(
+    ancestors = orphans.select("__dir").distinct().select("__dir", F.inline(folder_prefixes(F.col("__dir"))))
+    best = ancestors.join(leader, "folder").groupBy("__dir").agg(
         F.max(F.struct("depth", "folder", "inferred_company", "rows")).alias("__b")
     )
-    return best.select(
+    return orphans.join(best, "__dir").select(
         "file_path", F.col("__b.inferred_company").alias("inferred_company"), F.col("__b.folder").alias("folder"),
         F.col("__b.rows").cast("long").alias("rows"),
     )

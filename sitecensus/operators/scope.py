@@ -77,34 +77,6 @@ def filter_inventory(files: DataFrame, spec: ScopeSpec | None = None) -> DataFra
     return files.where((spec or ScopeSpec()).condition(files))
 
 
-def filter_site_fund(files: DataFrame, copies: list[str], funds: list[str]) -> DataFrame:
-    """Rows whose site copy and fund are both selected; nulls never pass."""
-    return files.where(F.col("site_copy").isin(*copies) & F.col("fund").isin(*funds))
-
-
-def filter_company(files: DataFrame, companies: list[str], include_unassigned: bool = False) -> DataFrame:
-    chosen = list(companies) + ([vocab.UNASSIGNED] if include_unassigned else [])
-    return files.where(F.col("company_id").isin(*chosen))
-
-
-def filter_excel_pdf(files: DataFrame) -> DataFrame:
-    """Keep Excel/PDF rows (null flag = false); no-op when the flag is absent."""
-    if "is_excel_pdf" not in files.columns:
-        return files
-    return files.where(C.is_true("is_excel_pdf"))
-
-
-def filter_core_kind(files: DataFrame) -> DataFrame:
-    if "is_core_kind" not in files.columns:
-        return files
-    return files.where(C.is_true("is_core_kind"))
-
-
-def filter_assigned(df: DataFrame) -> DataFrame:
-    """Drop the unassigned sentinel; null companies are kept."""
-    return df.where(~F.col("company_id").eqNullSafe(F.lit(vocab.UNASSIGNED)))
-
-
 def excel_pdf_flag(files: DataFrame) -> Column:
     """The row's Excel/PDF flag, null as false; all rows when the flag is absent."""
     return C.is_true("is_excel_pdf") if "is_excel_pdf" in files.columns else F.lit(True)

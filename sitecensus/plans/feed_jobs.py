@@ -153,25 +153,19 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     winners = L.latest_versions(usable)
     present = L.present_items(winners)
     new = present.groupBy("file_path").agg(F.min("size").alias("new_size"))
-    old_pairs = files.select("file_path", F.col("size").alias("old_size")).distinct()
-    old_paths = old_pairs.select("file_path").distinct()
-    same_size = new.join(
-        old_pairs, (new["file_path"] == old_pairs["file_path"]) & new["new_size"].eqNullSafe(old_pairs["old_size"]),
-        "left_semi",
-    )
-    added = new.join(old_paths, "file_path", "left_anti").select("file_path", F.lit("added").alias("change"), "new_size")
-    changed = (
-        new.join(old_paths, "file_path", "left_semi")
-        .join(same_size.select("file_path"), "file_path", "left_anti")
-        .select("file_path", F.lit("changed").alias("change"), "new_size")
-    )
     gone_items = winners.join(present.select("drive_item_id"), "drive_item_id", "left_anti").select("drive_item_id")
-    gone_paths = (
-        usable.join(gone_items, "drive_item_id", "left_semi").select("file_path").where(F.col("file_path").isNotNull())
-    ).distinct()
-    removed = (
-        old_paths.join(new.select("file_path"), "file_path", "left_anti")
-        .join(gone_paths, "file_path", "left_semi")
-        .select("file_path", F.lit("removed").alias("change"), F.lit(None).cast("long").alias("new_size"))
+    gone = usable.join(gone_items, "drive_item_id", "left_semi").select("file_path", F.lit(True).alias("gone")).distinct()
+    old = files.select("file_path", F.col("size").alias("old_size"), F.lit(True).alias("old")).distinct()
+    paths = old.join(new.withColumn("new", F.lit(True)), "file_path", "full").groupBy("file_path").agg(
+        F.max("old").alias("old"),
+        F.max("new").alias("new"),
+        F.min("new_size").alias("new_size"),
+        F.bool_or(F.col("old_size").eqNullSafe(F.col("new_size"))).alias("same_size"),
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new") & ~F.col("same_size"), "changed")
+        .when(F.col("new").isNull() & F.col("gone"), "removed")
     )
-    return added.unionByName(changed).unionByName(removed)
+    compared = paths.join(gone, "file_path", "left").select("file_path", change.alias("change"), "new_size")
+    return compared.where(F.col("change").isNotNull())

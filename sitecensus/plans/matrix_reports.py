@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecensus.functions import vocab
 from sitecensus.operators import matrices as M
-from sitecensus.operators.scope import matrix_scope
+from sitecensus.operators.scope import ScopeSpec, corpus_scope, matrix_scope
 from sitecensus.operators.search import browse_files
 from sitecensus.plans.inventory_reports import all_files, view_files
 from sitecensus.sources.tables import load_files, table_path
 
 
-def company_kind_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Company by kind Excel/PDF counts of the view, kind 'other' hidden."""
-    return M.company_kind_matrix(matrix_scope(view_files(spark, tables_dir)))
+def company_kind_matrix(
+    spark: SparkSession,
+    tables_dir: str,
+    view: ScopeSpec | None = None,
+    scope: str = "all",
+    hide_other: bool = True,
+    core_only: bool = False,
+) -> DataFrame:
+    """Company by kind Excel/PDF counts of the view, kind 'other' hidden unless asked for."""
+    files = corpus_scope(view_files(spark, tables_dir, view), scope)
+    return M.company_kind_matrix(matrix_scope(files, hide_other, core_only))
 
 
 def kind_matrix_top_rows(spark: SparkSession, tables_dir: str, n: int = 80) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import datetime as dt
 
-from sitecensus.operators import coverage, enrich, listing, matrices, quality
-from sitecensus.plans import feed_jobs
+import pytest
+from pyspark.sql import functions as F
+
+from sitecensus.operators import coverage, enrich, learn, listing, matrices, quality
+from sitecensus.operators.scope import ScopeSpec
+from sitecensus.plans import coverage_reports, feed_jobs, inventory_reports, matrix_reports
 
 
 def rows(df, *sort):
@@ -107,3 +111,47 @@ def test_classification_tries_names_before_folders(spark):
     assert rows(got) == [
         ("x/Legal/My BUDGET.xls", "budget", "filename", 1, True), ("x/Legal/a.pdf", "legal", "path", 3, False), ("x/a.pdf", "other", "none", None, False),
     ]
+
+
+def test_owner_of_the_nearest_folder(spark):
+    files = spark.createDataFrame(
+        [("s/a/1", "Acme"), ("s/a/2", "Acme"), ("s/b/3", "Bolt"), ("s/b/c/4", None), ("s/b/c/5", "(unassigned)"), ("s/6", None), ("t/7", None), ("8", None)],
+        "file_path string, company_id string",
+    )
+    assert rows(quality.infer_unassigned_company(files)) == [
+        ("s/6", "Acme", "s", 2), ("s/b/c/4", "Bolt", "s/b", 1), ("s/b/c/5", "Bolt", "s/b", 1),
+    ]
+
+
+def test_size_outliers_with_one_dominant_size(spark):
+    def sizes(kind, *values):
+        return [(f"{kind}/{i}", kind, v, True) for i, v in enumerate(values)]
+
+    # Log sizes of "model" have the median ln 4 and the deviation ln 2; more than half of "budget" has one size.
+    data = sizes("model", 1, 2, 4, 8, 1 << 20) + sizes("budget", *[100] * 50, 1, 1 << 30)
+    files = spark.createDataFrame(data, "file_path string, content_kind string, size long, is_excel_pdf boolean")
+    (found,) = quality.size_outliers_by_kind(files).collect()
+    assert found.file_path == "model/4" and abs(found.robust_z - 18 / 1.4826) < 1e-9
+
+
+def test_reports_follow_the_selected_view(spark, small_dir):
+    files = inventory_reports.all_files(spark, small_dir)
+    fund, company = files.where("site_copy = 'live' and fund is not null and company_id != '(unassigned)'").select("fund", "company_id").first()
+    view = ScopeSpec(site_copies=("live",), funds=(fund,), companies=(company,), include_unassigned=True)
+    expected = files.where((F.col("site_copy") == "live") & (F.col("fund") == fund) & F.col("company_id").isin(company, "(unassigned)"))
+    assert inventory_reports.view_files(spark, small_dir, view).count() == expected.count() > 0
+    cards = coverage_reports.company_coverage_scorecard(spark, small_dir, view)
+    assert company in {r.company_id for r in cards.collect()}
+    assert coverage_reports.company_profile(spark, small_dir, ScopeSpec(funds=())).count() == 0
+    kinds = matrix_reports.company_kind_matrix(spark, small_dir, hide_other=False).select("content_kind").distinct()
+    assert "other" in {r.content_kind for r in kinds.collect()}
+
+
+def test_classifiers_without_labels(spark, small_dir):
+    files = inventory_reports.all_files(spark, small_dir)
+    assert learn.kind_classifier(files.limit(0))[0].count() == 0
+    assert learn.kind_label_disagreements(files.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="no labelled rows"):
+        learn.kind_classifier(files.limit(5).withColumn("content_kind", F.lit(None).cast("string")))
+    units = spark.read.parquet(f"{small_dir}/statement_units.parquet")
+    assert learn.statement_family_classifier(units.limit(0))[0].count() == 0
