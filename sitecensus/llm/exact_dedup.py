@@ -40,10 +40,16 @@ class DigestIndex:
         return self.spark.createDataFrame([], "digest binary, keep_id bigint")
 
     def append(self, new: DataFrame) -> None:
-        """Add (digest, keep_id) rows, one sorted file per bucket."""
+        """Add (digest, keep_id) rows, one sorted file per bucket.
+
+        Rows are shuffled by their bucket, so a bucket lies in one task and
+        gets one file whatever the number of partitions. With more partitions
+        than buckets, few tasks hold two.
+        """
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
         writer = (
             new.select("digest", "keep_id")
-            .repartition(self.buckets, "digest")
+            .repartition(4 * self.buckets, bucket)
             .write.mode("append")
             .format("parquet")
             .bucketBy(self.buckets, "digest")
