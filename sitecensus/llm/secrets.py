@@ -4,7 +4,8 @@ Some secrets are certain from their form alone: assignments to a secret-like
 name, cloud access keys and long hexadecimal strings. Weaker candidates, such
 as a random-looking word or the value of a vaguer name, are common in harmless
 text. They are reported only when a complementary part of the same credential,
-an account name or an endpoint, stands within reach in the same paragraph.
+an access key's identifier, an account name or an endpoint, stands within reach
+in the same paragraph.
 The parts are matched by an interval join over their sorted positions, so a
 text with many candidates costs little more than its length.
 """
@@ -33,16 +34,17 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
+# Names may follow an underscore, as in DB_USER.
 _NAMED = re.compile(
-    r"""\b(?:(?:pwd|pass|passphrase|credential|private_?key|auth)["']?\x20{0,4}[:=]\x20{0,4}["']?|bearer\x20)([^\s"',;]{6,})""",
+    r"""(?<![A-Za-z0-9])(?:(?:pwd|pass|passphrase|credential|private_?key|secret_?(?:access_?)?key|auth)["']?\x20{0,4}[:=]\x20{0,4}["']?|bearer\x20)([^\s"',;]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}", re.ASCII)
 _ACCOUNT = re.compile(
-    r"""\b(?:user(?:name|_?id)?|login|account|client_?id|access_?key_?id)["']?\x20{0,4}[:=]\x20{0,4}["']?([\w.@+-]{3,})""",
+    r"""(?<![A-Za-z0-9])(?:user(?:name|_?id)?|login|account|client_?id|access_?key_?id)["']?\x20{0,4}[:=]\x20{0,4}["']?([\w.@+-]{3,})""",
     re.ASCII | re.IGNORECASE,
 )
-_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20{0,4}[:=]\x20{0,4}["']?[\w.-]+(?::\d+)?)""", re.ASCII | re.IGNORECASE)
+_ENDPOINT = re.compile(r"""(?<![A-Za-z0-9])(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20{0,4}[:=]\x20{0,4}["']?[\w.-]+(?::\d+)?)""", re.ASCII | re.IGNORECASE)
 _BREAK = re.compile(r"\n\s*\n")
 
 
@@ -98,7 +100,8 @@ def find_secrets(text: str, reach: int = REACH) -> list[Span]:
         breaks = [m.start() for m in _BREAK.finditer(text)]
         accounts = [("account", *m.span()) for m in _ACCOUNT.finditer(text)]
         endpoints = [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
-        linked = {x for part in (accounts, endpoints) if part for x in _within_reach(weak, part, breaks, reach)}
+        access = [x for x in found if x[0] == "access"]
+        linked = {x for part in (access, accounts, endpoints) if part for x in _within_reach(weak, part, breaks, reach)}
         secrets = sorted(linked, key=lambda x: x[1])
         found += secrets
         for part in (accounts, endpoints):
