@@ -2,7 +2,7 @@
 
 Licence templates are short word patterns with a key phrase that must be there
 in full. The corpus tells how rare each template word is; every template is
-looked up by its rarest word. In a document that has that word, each template
+looked up by the rarest word of its key phrase. In a document that has that word, each template
 word at position p that the template expects at offset o votes for a match
 starting at p - o. Starts that gather the whole key phrase are matches, scored
 by the rarity-weighted share of the template's words in place.
@@ -70,9 +70,9 @@ def word_places(docs: DataFrame) -> DataFrame:
 
 
 def rare_word_index(places: DataFrame) -> DataFrame:
-    """The postings with each word's inverse document frequency and each template's rarest word.
+    """The postings with each word's inverse document frequency and the rarest word of each template's key phrase.
 
-    One row per template word, whatever the corpus.
+    Other words of a template may be missing where it matches, so none of them can tell where to look. One row per template word, whatever the corpus.
     """
     spark = places.sparkSession
     rows = F.array(*[F.struct(*map(F.lit, row)) for row in _postings()])
@@ -83,7 +83,7 @@ def rare_word_index(places: DataFrame) -> DataFrame:
     weighed = postings.join(frequency, "word", "left").join(F.broadcast(total))
     weighed = weighed.withColumn("idf", F.log1p(F.col("n") / (F.coalesce("df", F.lit(0)) + 1)))
     templates = weighed.groupBy("template").agg(
-        F.max_by("word", F.struct("idf", "offset")).alias("rarest"),
+        F.max_by("word", F.when(F.col("key"), F.struct("idf", "offset"))).alias("rarest"),
         F.sum("idf").alias("total_idf"),
         F.count_if("key").alias("n_key"),
     )
