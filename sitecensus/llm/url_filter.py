@@ -4,7 +4,7 @@ Rules decide the pages they fit. For all others the host decides: trust flows
 along links from hosts with allowed pages, distrust flows against links from
 hosts with blocked pages, since linking to a bad host speaks against the one
 that links. Both are personalised PageRanks over the host graph, computed by
-joins and sums in Spark. A host is blocked when it holds more distrust than trust.
+joins and sums in Spark until they settle. A host is blocked when it holds more distrust than trust.
 
 The graph has a link for each pair of hosts where a page of one names the
 other, and one each way between a host and the domain above it.
@@ -35,10 +35,11 @@ RULES = (
     Rule("allow", "com/fr/"),
     Rule("block", "com/de/"),
 )
-ROUNDS = 8
 DAMPING = 0.85
+#: Ranks have settled when all of them together, 1 for each walk, change by less between two written states.
+TOLERANCE = 1e-6
 #: Rounds between written states; keeps plans short.
-WRITE_EVERY = 4
+WRITE_EVERY = 8
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -81,11 +82,13 @@ def _shared_out(links: DataFrame, walk: str) -> DataFrame:
     return links.join(degree, "source").select(F.lit(walk).alias("walk"), "source", "target", (1 / F.col("n")).alias("share"))
 
 
-def host_ranks(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def host_ranks(pages: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """(host, trust, distrust) from pages with ``host``, ``html`` and the rules' ``verdict``.
 
-    A host's start value is its share of all allowed, or blocked, pages. Hosts
-    that neither walk reaches are left out.
+    A host's start value is its share of all allowed, or blocked, pages. Rounds
+    go on until the ranks change by less than ``tolerance`` and no walk reaches
+    a new host, however far it is from the start. Hosts that neither walk
+    reaches are left out.
     """
     links = host_links(pages)
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
@@ -96,12 +99,17 @@ def host_ranks(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING)
     seeds = written(seeds.join(totals, "walk").select("walk", "host", (F.col("n") / F.col("total")).alias("rank")), "seeds")
     ranks = seeds
     start = seeds.withColumn("rank", F.col("rank") * (1 - damping))
-    for number in range(1, rounds + 1):
-        passed = ranks.withColumnRenamed("host", "source").join(steps, ["walk", "source"])
-        passed = passed.select("walk", F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        ranks = passed.union(start).groupBy("walk", "host").agg(F.sum("rank").alias("rank"))
-        if number % WRITE_EVERY == 0 and number < rounds:
-            ranks = written(ranks, "host_ranks")
+    settled = False
+    while not settled:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(WRITE_EVERY):
+            passed = ranks.withColumnRenamed("host", "source").join(steps, ["walk", "source"])
+            passed = passed.select("walk", F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
+            ranks = passed.union(start).groupBy("walk", "host").agg(F.sum("rank").alias("rank"))
+        ranks = written(ranks, "host_ranks")
+        change = F.sum(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))))
+        moved, new = ranks.join(before, ["walk", "host"], "left").agg(change, F.count_if(F.col("before").isNull())).first()
+        settled = not new and (moved or 0.0) < tolerance
     part = {w: F.sum(F.when(F.col("walk") == w, F.col("rank")).otherwise(0.0)).alias(w) for w in ("trust", "distrust")}
     return ranks.groupBy("host").agg(*part.values())
 
