@@ -2,7 +2,7 @@
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and
 international phone numbers. Further candidates (national phone numbers,
-identity numbers, names after a title) are uncertain, and no labels exist for
+identity numbers, names after a title or from a list of names) are uncertain, and no labels exist for
 them. Several simple labelers vote on every candidate, the certain ones
 included. Expectation-maximisation over the counts of all vote patterns
 estimates how reliable each labeler is and how likely each pattern means
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecensus.llm.names import GIVEN_NAMES, SURNAMES
 from sitecensus.llm.spans import SPANS, SPANS_SQL, Span, count_kind, joined, of_kinds
 from sitecensus.llm.tables import read_table, whole_text, written
 
@@ -41,13 +42,15 @@ _LOCAL_PHONE = re.compile(r"(?<![0-9+().-])(?:\([0-9]{2,4}\)\x20?|[0-9]{2,4}[\x2
 _ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _PERSON = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\b\.?\x20(?:[A-Z][a-z]{1,20}\x20?){1,3}", re.ASCII)
 
+#: A capitalised word and, looked ahead at, the next one, so that every such pair is seen.
+_NAME = re.compile(r"(?<![\w-])([A-Z][^\W\d_]+)(?=((?:\x20[A-Z]\.)?\x20([^\W\d_a-z][^\W\d_]+)))")
+
 #: Words that introduce personal data, and words that introduce other numbers.
 CONTACT_WORDS = re.compile(
     r"\b(?:phone|telephone|tel|mobile|cell|call|fax|contact|name|ssn|social security|passport|patient|born|resident)\b", re.I
 )
 OTHER_WORDS = re.compile(r"\b(?:isbn|issn|version|page|pages|part|order|invoice|total|price|serial|model|chapter|figure)\b", re.I)
-BEFORE, NEAR = 40, 100
-LABELERS = 4
+BEFORE, AFTER, NEAR = 40, 20, 100
 
 
 def _emails(text: str) -> list[Span]:
@@ -83,12 +86,27 @@ def certain_spans(text: str) -> list[Span]:
     return found
 
 
+def listed_names(text: str) -> list[tuple[int, int, bool]]:
+    """(start, end, both parts are listed) of names with a listed given name or surname, in order and apart."""
+    found = []
+    for m in _NAME.finditer(text):
+        given, surname = m[1] in GIVEN_NAMES, m[3] in SURNAMES
+        if given or surname:
+            name = (m.start(), m.end(2), given and surname)
+            if not found or found[-1][1] <= name[0]:
+                found.append(name)
+            elif name[2] and not found[-1][2]:
+                found[-1] = name
+    return found
+
+
 def candidates(text: str) -> list[tuple[Span, str]]:
     """Every span with its features: kind, votes and length class.
 
     The votes are 1 (personal), 0 (not) or - (no opinion) of: the form, words
-    that introduce personal data, words that introduce other numbers, and
-    certain personal data nearby.
+    that introduce personal data (or follow a name), words that introduce other
+    numbers, certain personal data nearby, and a listed full name in the
+    candidate or shortly before it.
     """
     certain = certain_spans(text)
     taken = sorted((s, e) for _, s, e in certain)
@@ -104,17 +122,29 @@ def candidates(text: str) -> list[tuple[Span, str]]:
         for m in pattern.finditer(text)
         if free(*m.span())
     ]
+    names = listed_names(text)
+    titled = [(s, e) for kind, s, e in maybe if kind == "person"]
+    begins = [s for s, _ in titled]
+    for start, end, _ in names:
+        i = bisect_left(begins, end)
+        if free(start, end) and not (i and titled[i - 1][1] > start):
+            maybe.append(("person", start, end))
+    full = [(s, e) for s, e, both in names if both]
+    full_starts = [s for s, _ in full]
     out = []
     for span in (*certain, *maybe):
         kind, start, end = span
         before = text[max(0, start - BEFORE) : start]
+        after = text[end : end + AFTER] if kind == "person" else ""
+        named = bisect_left(full_starts, end)
         i = bisect_left(starts, start - NEAR)
         near = any(s != start for s in starts[i : i + 2] if s < end + NEAR)
         votes = (
             "1" if kind in CERTAIN or kind == "id_number" else "-",
-            "1" if CONTACT_WORDS.search(before) else "-",
+            "1" if CONTACT_WORDS.search(before) or CONTACT_WORDS.search(after) else "-",
             "0" if OTHER_WORDS.search(before) else "-",
             "1" if near else "0",
+            "1" if named and full[named - 1][1] > start - BEFORE else "-",
         )
         out.append((span, f"{kind} {''.join(votes)} {min((end - start) // 8, 4)}"))
     return out
