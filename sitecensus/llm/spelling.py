@@ -6,10 +6,11 @@ tree finds them: its boxes are skipped when they lie farther away. Words of the
 same length are searched within a distance of two, those one letter longer
 within one. What is left is verified letter by letter.
 
-The upper levels of the tree spread the words over tasks: each word is kept in
-the box it lies in and sent as a query to the boxes its ball touches. They are
-laid out from a sample of fixed size; every word is indexed and searched, and
-the result doesn't depend on the sample.
+Each length has its own tree, whose upper levels spread the words over tasks: a
+word is kept in the box it lies in and sent as a query to the boxes of its own
+and the next length that its ball touches. Boxes are laid out from a sample of
+fixed size; every word is indexed and searched, and the result doesn't depend on
+the sample.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ LEAST_LETTERS, LEAST_COUNT, FORM_RATIO = 7, 2, 10
 #: Letters a to z, and all others in the remaining dimensions.
 DIMENSIONS = 32
 #: Words to lay out the upper levels from, and words of a task's box.
-SAMPLE, BOX_WORDS = 16384, 4000
+SAMPLE, BOX_WORDS = 16384, 8000
 #: Words of a box of a task's own tree, and queries measured at a time.
 LEAF, BLOCK = 64, 4096
 
@@ -53,19 +54,12 @@ def _codes(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1)
 
 
-def _letter_counts(codes: np.ndarray) -> np.ndarray:
+def letter_counts(codes: np.ndarray) -> np.ndarray:
     letter = np.where((codes >= 97) & (codes < 123), codes - 97, 26 + codes % (DIMENSIONS - 26)).astype(np.int64)
     at = letter + np.arange(len(codes))[:, None] * DIMENSIONS
     return np.bincount(at.ravel(), minlength=len(codes) * DIMENSIONS).reshape(-1, DIMENSIONS).astype(np.int32)
 
 
-def letter_counts(words: list[str]) -> np.ndarray:
-    counts = np.zeros((len(words), DIMENSIONS), np.int32)
-    for _, at in _by_length(words):
-        counts[at] = _letter_counts(_codes([words[i] for i in at]))
-    return counts
-
-
 def _by_length(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.unique(lengths):
@@ -141,41 +135,54 @@ def _one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def near_words(words: list[str], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes (a, b) of near words, each pair once, where the longer or later word is one of ``own``."""
-    groups = {}
-    for length, at in _by_length(words):
-        codes = _codes([words[i] for i in at])
-        groups[length] = at, codes, _letter_counts(codes)
+    """Indexes (a, b) of near words, each pair once, where b is one of ``own``.
+
+    The words of ``own`` have one length, the others the same or one letter less.
+    """
+    index = np.flatnonzero(own)
     found = [(np.zeros(0, np.int64),) * 2]
-    for length, (at, codes, counts) in groups.items():
-        for longer in (0, 1):
-            if length + longer not in groups:
-                continue
-            others, other_codes, other_counts = groups[length + longer]
-            index = np.flatnonzero(own[others])
-            for query, point in within(other_counts[index], counts, 2 - longer):
-                near = _one_edit(codes[query], other_codes[index[point]])
-                a, b = at[query[near]], others[index[point[near]]]
-                if not longer:
-                    later = np.fromiter((words[i] < words[j] for i, j in zip(a, b)), bool, len(a))
-                    a, b = a[later], b[later]
-                found.append((a, b))
+    codes = _codes([words[i] for i in index]) if len(index) else np.zeros((0, 1), np.uint32)
+    for length, at in _by_length(words):
+        asking = _codes([words[i] for i in at])
+        radius = 2 if length == codes.shape[1] else 1
+        for query, point in within(letter_counts(codes), letter_counts(asking), radius):
+            near = _one_edit(asking[query], codes[point])
+            a, b = at[query[near]], index[point[near]]
+            # Two own words of this length find each other; one finding is enough.
+            once = ~own[a] | (a < b)
+            found.append((a[once], b[once]))
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
+def layout(sample: list[str], count: int) -> dict[int, np.ndarray]:
+    """Boxes for the words of each length of a sample, about ``count`` in all."""
+    return {
+        length: boxes(letter_counts(_codes([sample[i] for i in at])), math.ceil(count * len(at) / len(sample)))
+        for length, at in _by_length(sample)
+    }
+
+
 def near_pairs(words: DataFrame) -> DataFrame:
     """(word, n, other, other_n) for all near words among distinct (word, n) rows, in both directions."""
     sample = [r["word"] for r in words.orderBy(F.xxhash64("word"), "word").limit(SAMPLE).select("word").collect()]
-    parts = boxes(letter_counts(sample), math.ceil(words.count() / BOX_WORDS))
+    parts, everything = layout(sample, math.ceil(words.count() / BOX_WORDS)), boxes(np.zeros((0, DIMENSIONS)), 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = letter_counts(batch.column(0).to_pylist())
-            for box, (low, high) in enumerate(parts):
-                distance = _distance(counts, low, high)
-                at = pa.array(np.flatnonzero(distance <= 2))
-                own = pa.array(distance[at.to_numpy()] == 0)
-                yield pa.RecordBatch.from_arrays([pa.array([box] * len(at), pa.int32()), *batch.take(at).columns, own], ["box", "word", "n", "own"])
+            texts = batch.column(0).to_pylist()
+            for length, at in _by_length(texts):
+                counts = letter_counts(_codes([texts[i] for i in at]))
+                home = np.full(len(at), -1)
+                for longer in (0, 1):
+                    for box, (low, high) in enumerate(parts.get(length + longer, everything)):
+                        distance = _distance(counts, low, high)
+                        own = (distance == 0) & (longer == 0)
+                        home[own] = box
+                        # Words of one length that lie in two boxes need to meet in one of them only.
+                        sent = np.flatnonzero(own | (distance <= 1 if longer else (distance <= 2) & (home >= 0)))
+                        keys = [pa.array(np.full(len(sent), k, np.int32)) for k in (length + longer, box)]
+                        columns = [*keys, *batch.take(pa.array(at[sent])).columns, pa.array(own[sent])]
+                        yield pa.RecordBatch.from_arrays(columns, ["length", "box", "word", "n", "own"])
 
     def match(table: pa.Table) -> pa.Table:
         texts, own = table["word"].to_pylist(), table["own"].to_numpy()
@@ -183,8 +190,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
         one, other = (table.select(["word", "n"]).take(pa.array(np.concatenate(i))) for i in ((a, b), (b, a)))
         return pa.table([*one.columns, *other.columns], ["word", "n", "other", "other_n"])
 
-    placed = words.select("word", "n").mapInArrow(place, "box int, word string, n long, own boolean")
-    return placed.groupBy("box").applyInArrow(match, "word string, n long, other string, other_n long")
+    placed = words.select("word", "n").mapInArrow(place, "length int, box int, word string, n long, own boolean")
+    return placed.groupBy("length", "box").applyInArrow(match, "word string, n long, other string, other_n long")
 
 
 def spelling_forms(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
