@@ -46,6 +46,29 @@ def normal_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFKC", s).lower().split()))
 
 
+def unified_names(*tables: DataFrame) -> DataFrame:
+    """(company_id, unified): one spelling for all that differ in case, spaces or Unicode form only.
+
+    The spelling with the most rows in all tables together wins, the first in
+    code-point order among equals. Spellings of the unassigned sentinel become
+    the sentinel. Names that were unified before stay as they are.
+    """
+    counts = None
+    for table in tables:
+        own = table.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
+        counts = own if counts is None else counts.unionByName(own)
+    names = counts.groupBy("company_id").agg(F.sum("n").alias("n")).withColumn("normal_name", normal_name("company_id"))
+    best = names.groupBy("normal_name").agg(F.min(F.struct((-F.col("n")).alias("rank"), "company_id")).alias("best"))
+    unified = F.when(F.col("normal_name") == vocab.UNASSIGNED, F.lit(vocab.UNASSIGNED)).otherwise(F.col("best.company_id"))
+    return names.join(best, "normal_name").select("company_id", unified.alias("unified"))
+
+
+def with_unified_names(table: DataFrame, names: DataFrame) -> DataFrame:
+    """The table with every company under its unified name; null stays null."""
+    joined = table.join(names, "company_id", "left").withColumn("company_id", F.col("unified"))
+    return joined.select(*table.columns)
+
+
 def company_name_variants(files: DataFrame, units: DataFrame) -> DataFrame:
     """Company names that collide with another raw name once case, spaces and Unicode form are ignored.
 

@@ -246,3 +246,31 @@ def browser_options(files: DataFrame) -> DataFrame:
     known = F.when(F.col("facet") == "content_kind", kind_order("value"))
     w = Window.partitionBy("facet").orderBy(known.asc_nulls_last(), F.col("value").asc())
     return values.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+def snapshot_summary(files: DataFrame, units: DataFrame) -> DataFrame:
+    """(section, label, rows, size_mb): what a snapshot holds, from one aggregate over its files.
+
+    Totals and download scopes are listed even when they are empty. Kinds and
+    folders count Excel and PDF files; null labels are left out.
+    """
+    documents = F.col("format").isin("excel", "pdf")
+    statements = documents & (F.col("content_kind") == "financial_statement")
+    candidates = documents & F.col("content_kind").isin(*vocab.CANDIDATE_KINDS)
+    fixed = {
+        "totals": {"all_files": F.lit(True), "excel_pdf": documents, "excel": F.col("format") == "excel", "pdf": F.col("format") == "pdf"},
+        "scopes": {"statements": statements, "candidates": candidates, "all_excel_pdf": documents},
+    }
+    cells = [(s, F.lit(label), where) for s, labels in fixed.items() for label, where in labels.items()]
+    cells += [("kinds", F.col("content_kind"), documents), ("statement_folders", F.col("top_folder"), statements)]
+    cells += [("candidate_folders", F.col("top_folder"), candidates)]
+    named = F.array(*[F.when(w & x.isNotNull(), F.struct(F.lit(s).alias("section"), x.alias("label"))) for s, x, w in cells])
+    counted = files.select(F.coalesce("size", F.lit(0)).alias("size"), F.inline(F.array_compact(named))).select(
+        "section", "label", F.lit(1).cast("long").alias("n"), "size"
+    )
+    none = files.sparkSession.createDataFrame(
+        [(s, label, 0, 0) for s, labels in fixed.items() for label in labels], "section string, label string, n long, size long"
+    )
+    sums = counted.unionByName(none).groupBy("section", "label").agg(F.sum("n").alias("rows"), C.size_mb_sum("size", 2).alias("size_mb"))
+    total = units.agg(F.count(F.lit(1)).alias("rows"))
+    return sums.unionByName(total.select(F.lit("totals").alias("section"), F.lit("units").alias("label"), "rows", F.lit(None).cast("double").alias("size_mb")))

@@ -11,12 +11,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecensus.functions import columns as C
 from sitecensus.operators import enrich as E
 from sitecensus.operators import listing as L
-from sitecensus.operators import quality
+from sitecensus.operators import moves, quality, summaries
 from sitecensus.operators.coverage import coverage_change
 from sitecensus.session import named_dir, shared_dir
-from sitecensus.sources.snapshot import publish, read_published
+from sitecensus.sources.snapshot import publish, publish_together, read_published
 from sitecensus.sources.tables import load_files, read_table, table_path
 
 
@@ -117,6 +118,8 @@ def refreshed_inventory(spark: SparkSession, tables_dir: str, columns: list[str]
     touched = L.usable_rows(listing, crawls).select("file_path").where(F.col("file_path").isNotNull()).distinct()
     raw_cols = [c for c in files.columns if c != "last_modified"]
     kept = files.select(*raw_cols).distinct().join(touched, "file_path", "left_anti")
+    if "extension" in columns:
+        kept = kept.withColumn("extension", C.extension())
     kept = kept.select(F.lit(None).cast("string").alias("drive_item_id"), *columns[1:])
     fresh = inventory_from_listing(spark, tables_dir).select(*columns)
     return kept.unionByName(fresh)
@@ -128,6 +131,35 @@ def refresh_inventory_from_listing(spark: SparkSession, tables_dir: str, table_d
     return spark.read.parquet(publish(refreshed_inventory(spark, tables_dir), table_dir))
 
 
+def relinked_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moves.relink_units(read_table(spark, tables_dir, "statement_units"), *_feed(spark, tables_dir))
+
+
+def relink_moved_units(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish the statement units under their files' present paths; return what became of each unit's path."""
+    relinked = relinked_units(spark, tables_dir)
+    publish(moves.present_units(relinked), table_dir or named_dir(spark, "relinked_units"))
+    return relinked.select("file_path", "unit_index", "link", "present_path")
+
+
+def publish_refreshed_snapshot(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Replace inventory, statement units and summary of the published snapshot in one step; return the summary.
+
+    The version's folder has ``inventory_files``, ``statement_units`` and
+    ``summary.json``; :func:`sitecensus.sources.snapshot.published_path` finds it.
+    """
+    tables = {
+        "inventory_files": refreshed_inventory(spark, tables_dir, E.INVENTORY_FROM_LISTING_COLUMNS),
+        "statement_units": moves.present_units(relinked_units(spark, tables_dir)),
+    }
+    path = publish_together(
+        tables,
+        table_dir or named_dir(spark, "refreshed_snapshot"),
+        lambda done: summaries.snapshot_summary(done["inventory_files"], done["statement_units"]),
+    )
+    return spark.read.schema("section string, label string, rows long, size_mb double").json(f"{path}/summary.json")
+
+
 def coverage_change_since_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core document kinds that companies gained or lost since the inventory was exported."""
     columns = ["drive_item_id", "company_id", "fund", "site_copy", "content_kind", "is_excel_pdf"]

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecensus.operators import summaries as S
 from sitecensus.operators import scope as scope_ops
+from sitecensus.operators import selection
+from sitecensus.operators import summaries as S
 from sitecensus.operators.scope import ScopeSpec, filter_inventory
+from sitecensus.operators.selection import ReportSpec
 from sitecensus.sources.tables import load_files, load_units, table_path
 
 
@@ -114,3 +116,8 @@ def browser_options(spark: SparkSession, tables_dir: str, view: ScopeSpec | None
 
 def default_site_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scope_ops.default_site_copies(all_files(spark, tables_dir))
+
+
+def selection_reports(spark: SparkSession, tables_dir: str, spec: ReportSpec | None = None) -> DataFrame:
+    """All count reports of a selection of site copies, funds, companies and switches."""
+    return selection.selection_reports(all_files(spark, tables_dir), load_units(spark, table_path(tables_dir, "statement_units")), spec)

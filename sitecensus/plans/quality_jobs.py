@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sitecensus.operators import quality as Q
 from sitecensus.plans.inventory_reports import view_files
-from sitecensus.session import shared_dir
-from sitecensus.sources.snapshot import publish, read_published, write_snapshot
+from sitecensus.session import named_dir, shared_dir
+from sitecensus.sources.snapshot import publish, publish_together, read_published, write_snapshot
 from sitecensus.sources.tables import read_table
 
 
@@ -36,6 +36,15 @@ def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.company_name_variants(_files(spark, tables_dir), _units(spark, tables_dir))
 
 
+def unify_company_names(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Publish inventory and statement units with one spelling per company; return the inventory."""
+    files, units = _files(spark, tables_dir), _units(spark, tables_dir)
+    names = Q.unified_names(files, units)
+    tables = {"inventory_files": Q.with_unified_names(files, names), "statement_units": Q.with_unified_names(units, names)}
+    path = publish_together(tables, table_dir or named_dir(spark, "unified_names"))
+    return spark.read.parquet(f"{path}/inventory_files")
+
+
 def unit_company_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.unit_company_mismatch(_units(spark, tables_dir), _files(spark, tables_dir))
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from sitecensus.operators import matrices as M
 from sitecensus.operators import periods as P
+from sitecensus.operators import statements
 from sitecensus.plans.inventory_reports import view_units
 from sitecensus.sources.tables import load_statement_units as read_units
-from sitecensus.sources.tables import load_units, table_path
+from sitecensus.sources.tables import load_units, read_table, table_path
 
 
 def all_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +83,17 @@ def statement_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_family_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.company_family_matrix(view_units(spark, tables_dir))
+
+
+def statement_source_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file to open for every company, statement family and month."""
+    return statements.statement_source_index(
+        read_table(spark, tables_dir, "statement_units"), read_table(spark, tables_dir, "inventory_files")
+    )
+
+
+def statement_reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after a month's end companies report it."""
+    return statements.statement_reporting_lag(
+        read_table(spark, tables_dir, "statement_units"), read_table(spark, tables_dir, "inventory_files")
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,25 +47,59 @@ META_SCHEMA = T.StructType(
 )
 
 
-def publish(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``; return the version's folder."""
-    spark = df.sparkSession
+def _new_version(table_dir: str) -> tuple[str, str, dt.datetime]:
+    """(run id, folder, time) of a version that is about to be written."""
     now = dt.datetime.now(dt.timezone.utc)
     run_id = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-    path = os.path.join(table_dir, "data", run_id)
-    df.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(run_id, path, now.replace(tzinfo=None))], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "_log"))
-    return path
+    return run_id, os.path.join(table_dir, "data", run_id), now.replace(tzinfo=None)
 
 
-def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest completed version of a published table."""
+def _record(spark: SparkSession, table_dir: str, version: tuple[str, str, dt.datetime]) -> str:
+    """Make a complete version the one that readers see; return its folder."""
+    spark.createDataFrame([version], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "_log"))
+    return version[1]
+
+
+def publish(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir``; return the version's folder."""
+    version = _new_version(table_dir)
+    df.write.mode("errorifexists").parquet(version[1])
+    return _record(df.sparkSession, table_dir, version)
+
+
+def publish_together(
+    tables: dict[str, DataFrame], table_dir: str, summarise: Callable[[dict[str, DataFrame]], DataFrame] | None = None
+) -> str:
+    """Publish several tables as one version; return its folder, with a subfolder for each.
+
+    ``summarise`` gets the written tables and returns a small one, which is
+    stored as JSON under ``summary.json``. Readers see the version when all of
+    it is complete; after a failure they keep the one before.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = _new_version(table_dir)
+    done = {}
+    for name, df in tables.items():
+        path = os.path.join(version[1], name)
+        df.write.mode("errorifexists").parquet(path)
+        done[name] = spark.read.schema(df.schema).parquet(path)
+    if summarise:
+        summarise(done).coalesce(1).write.mode("errorifexists").json(os.path.join(version[1], "summary.json"))
+    return _record(spark, table_dir, version)
+
+
+def published_path(spark: SparkSession, table_dir: str) -> str:
+    """The folder of the newest complete version."""
     log = spark.read.parquet(os.path.join(table_dir, "_log"))
     latest = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
     if not latest:
         raise FileNotFoundError(f"nothing published at {table_dir}")
-    return spark.read.parquet(latest[0]["path"])
+    return latest[0]["path"]
+
+
+def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest completed version of a published table."""
+    return spark.read.parquet(published_path(spark, table_dir))
 
 
 def try_read_published(spark: SparkSession, table_dir: str) -> DataFrame | None:
