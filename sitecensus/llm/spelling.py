@@ -31,7 +31,7 @@ DIMENSIONS = 32
 #: Words to lay out the upper levels from, and words of a task's box.
 SAMPLE, BOX_WORDS = 16384, 8000
 #: Words of a box of a task's own tree, and queries measured at a time.
-LEAF, BLOCK = 64, 4096
+LEAF, BLOCK = 24, 512
 
 
 def lower_ascii(text: Column) -> Column:
@@ -57,7 +57,9 @@ def _codes(words: list[str]) -> np.ndarray:
 def letter_counts(codes: np.ndarray) -> np.ndarray:
     letter = np.where((codes >= 97) & (codes < 123), codes - 97, 26 + codes % (DIMENSIONS - 26)).astype(np.int64)
     at = letter + np.arange(len(codes))[:, None] * DIMENSIONS
-    return np.bincount(at.ravel(), minlength=len(codes) * DIMENSIONS).reshape(-1, DIMENSIONS).astype(np.int32)
+    counts = np.bincount(at.ravel(), minlength=len(codes) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    # Distances are summed in the same type, and two words are at most both their lengths apart.
+    return counts.astype(np.int16 if codes.shape[1] < 1 << 13 else np.int64)
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
@@ -77,13 +79,13 @@ def _split(points: np.ndarray) -> tuple[int, int] | None:
 
 def _distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """How far each point is from a box, summed over dimensions."""
-    return (np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=1)
+    return (np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=1, dtype=points.dtype)
 
 
 def boxes(points: np.ndarray, count: int) -> np.ndarray:
     """(boxes, 2, dimensions): least and greatest letter counts of about ``count`` boxes that fill the whole space."""
     found = []
-    pending = [(points, np.zeros(DIMENSIONS, np.int32), np.full(DIMENSIONS, 1 << 30, np.int32))]
+    pending = [(points, np.zeros(DIMENSIONS, points.dtype), np.full(DIMENSIONS, np.iinfo(points.dtype).max, points.dtype))]
     while pending:
         inside, low, high = pending.pop()
         cut = _split(inside) if len(inside) > max(len(points) / max(count, 1), 2) else None
@@ -120,7 +122,7 @@ def within(points: np.ndarray, queries: np.ndarray, radius: int) -> Iterator[tup
                 for point in inside:
                     yield some, np.full(len(some), point)
             else:
-                query, point = np.nonzero(np.abs(queries[some][:, None] - own[None]).sum(axis=2) <= radius)
+                query, point = np.nonzero(np.abs(queries[some][:, None] - own[None]).sum(axis=2, dtype=own.dtype) <= radius)
                 yield some[query], inside[point]
 
 
@@ -165,7 +167,7 @@ def layout(sample: list[str], count: int) -> dict[int, np.ndarray]:
 def near_pairs(words: DataFrame) -> DataFrame:
     """(word, n, other, other_n) for all near words among distinct (word, n) rows, in both directions."""
     sample = [r["word"] for r in words.orderBy(F.xxhash64("word"), "word").limit(SAMPLE).select("word").collect()]
-    parts, everything = layout(sample, math.ceil(words.count() / BOX_WORDS)), boxes(np.zeros((0, DIMENSIONS)), 1)
+    parts, everything = layout(sample, math.ceil(words.count() / BOX_WORDS)), boxes(np.zeros((0, DIMENSIONS), np.int64), 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
