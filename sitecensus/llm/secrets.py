@@ -16,6 +16,7 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +65,17 @@ def _entropy(word: str) -> float:
     return -sum(n / len(word) * math.log2(n / len(word)) for n in Counter(word).values())
 
 
-def _weak(text: str, certain: list[Span]) -> list[Span]:
-    """Secret-like values that no certain span overlaps, each place once."""
+def _weak(text: str, known: list[Span]) -> list[Span]:
+    """Secret-like values that no known span overlaps, each place once."""
     found = [m.span(1) for m in _NAMED.finditer(text)]
     found += [m.span() for m in _RANDOM.finditer(text) if _entropy(m[0]) >= 3.5]
     kept: list[Span] = []
-    taken = sorted((s, e) for _, s, e in certain)
-    starts = [s for s, _ in taken]
+    taken = sorted((s, e) for _, s, e in known)
+    starts, ends = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     last = 0
     for start, end in sorted(found):
         i = bisect_left(starts, end)
-        if start >= last and not (i and taken[i - 1][1] > start):
+        if start >= last and not (i and ends[i - 1] > start):
             kept.append(("weak_secret", start, end))
             last = end
     return kept
@@ -96,10 +97,11 @@ def _within_reach(spans: list[Span], others: list[Span], breaks: list[int], reac
 def find_secrets(text: str, reach: int = REACH) -> list[Span]:
     """All secret spans of a text, by start and then by kind as listed in ``KINDS``."""
     found = _certain(text)
-    if weak := _weak(text, found):
+    endpoints = [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
+    # Long words within a link are part of its path, not secrets that it gives access to.
+    if weak := _weak(text, found + endpoints):
         breaks = [m.start() for m in _BREAK.finditer(text)]
         accounts = [("account", *m.span()) for m in _ACCOUNT.finditer(text)]
-        endpoints = [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
         access = [x for x in found if x[0] == "access"]
         linked = {x for part in (access, accounts, endpoints) if part for x in _within_reach(weak, part, breaks, reach)}
         secrets = sorted(linked, key=lambda x: x[1])
