@@ -3,9 +3,13 @@
 The automaton holds every run of words of every benchmark item. A document is
 streamed through it word by word; the state tells the longest run ending at
 the present word that also occurs in some item, so one pass finds all shared
-windows whatever their length. The benchmark is broadcast in parts of a fixed
-number of words and the corpus is streamed past each part; a benchmark suite
-usually fits in one. Documents are never shuffled.
+windows whatever their length.
+
+Spark writes the benchmark to the shared work folder in parts of bounded size.
+Tasks read these files themselves and hold the automaton of one part at a time,
+past which they stream a block of documents; what all parts found in a document
+is put together before anything is decided. A benchmark suite usually fits in
+one part, which a task builds once. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -14,14 +18,19 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecensus.llm.tables import DOCUMENT_COLUMNS, read_table, whole_text, written
 
 WINDOW = 10
-PART_WORDS = 500_000
 MAX_COVERAGE = 0.5
+#: Text of the benchmark in one automaton, about; an item is never parted.
+PART_BYTES = 4 << 20
+#: Text that a task holds while the automata of several parts pass by.
+BLOCK_BYTES = 64 << 20
 
 #: Words in UTF-8: runs of digits, letters and non-ASCII characters, after lower-casing A-Z.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -40,7 +49,7 @@ class Automaton:
     suffix that occurs elsewhere too.
     """
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
         self.window = window
         self.after: list[dict[bytes, int]] = [{}]
         self.size, self.parent = [0], [0]
@@ -49,9 +58,9 @@ class Automaton:
             for word in words:
                 state = self._extend(state, word)
         #: Items by the state that holds a full window.
-        self.holders: dict[int, set[str]] = {}
+        self.holders: dict[int, set[str | None]] = {}
         #: (words, item) of each short item, by its state.
-        short: dict[int, list[tuple[int, str]]] = {}
+        short: dict[int, list[tuple[int, str | None]]] = {}
         for item, words in items:
             state = 0
             for i, word in enumerate(words, 1):
@@ -61,7 +70,7 @@ class Automaton:
             if 0 < len(words) < window:
                 short.setdefault(state, []).append((len(words), item))
         #: Short items that end wherever a run of the state ends.
-        self.short: list[tuple[tuple[int, str], ...]] = [()] * len(self.size)
+        self.short: list[tuple[tuple[int, str | None], ...]] = [()] * len(self.size)
         for state in sorted(range(1, len(self.size)), key=self.size.__getitem__):
             self.short[state] = (*short.get(state, ()), *self.short[self.parent[state]])
 
@@ -103,11 +112,11 @@ class Automaton:
             state = self.parent[state]
         return state
 
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
         """(word ranges covered by item windows, in order and apart; items with a window in the text)."""
         after, size, parent, short, window = self.after, self.size, self.parent, self.short, self.window
         spans: list[tuple[int, int]] = []
-        items: set[str] = set()
+        items: set[str | None] = set()
 
         def cover(start: int, end: int) -> None:
             while spans and spans[-1][1] >= start:
@@ -135,120 +144,118 @@ class Automaton:
         return spans, items
 
 
-def benchmark_parts(benchmark: DataFrame, part_words: int = PART_WORDS) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The items as (id, words), in parts of about ``part_words`` words, read one after another."""
-    part: list[tuple[str, list[bytes]]] = []
-    room = part_words
-    for row in benchmark.select(F.col("item_id").cast("string"), whole_text()).toLocalIterator():
-        if row[0] is not None and (words := words_of(row[1].encode())):
-            part.append((row[0], words))
-            room -= len(words)
-        if room <= 0:
-            yield part
-            part, room = [], part_words
-    yield part
+def write_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> list[str]:
+    """Write the items' (id as text, text) to the shared folder, about ``part_bytes`` a file, and name the files."""
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return written(items.repartition(size // part_bytes + 1), "benchmark_parts").inputFiles()
 
 
-def _shared_automaton(items: list[tuple[str, list[bytes]]]):
-    """Built once per task from the broadcast items."""
-    return lambda: Automaton(items)
+def read_automaton(file: str) -> Automaton:
+    """The automaton of one written part."""
+    files, path = pa.fs.FileSystem.from_uri(file)
+    part = pq.read_table(path, filesystem=files)
+    return Automaton([(item, words_of(text.encode())) for item, text in zip(*(c.to_pylist() for c in part.columns), strict=True)])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
-    """(doc_id, n_words, spans, items): what each document shares with the benchmark.
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with overlapping and touching ones joined."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and out[-1][1] >= start:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
 
-    ``spans`` are the word ranges (start, end exclusive) hit by item windows,
-    ``items`` the sorted ids, as text, of the items they come from. Null texts
-    have no words; items without words or id are ignored; items that share an
-    id count as one. An empty benchmark finds nothing.
-    """
-    schema = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    found = []
-    for items in benchmark_parts(benchmark, part_words):
-        build = _shared_automaton(items)
-
-        def search(batches: Iterator[pa.RecordBatch], build=build) -> Iterator[pa.RecordBatch]:
-            automaton = build()
-            for batch in batches:
-                rows = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    words = words_of(text.as_py())
-                    spans, hit = automaton.find(words)
-                    rows.append((doc_id, len(words), [{"start": a, "end": b} for a, b in spans], sorted(hit)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), t) for c, t in zip(zip(*rows), _LEAK_TYPES, strict=False)] if rows else
-                    [pa.array([], t) for t in _LEAK_TYPES],
-                    ["doc_id", "n_words", "spans", "items"],
-                )
-
-        found.append(texts.mapInArrow(search, schema))
-    if len(found) == 1:
-        return found[0]
-    parts = written(_union(found), "leaks")
-    merged = parts.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    return merged.withColumn("spans", F.expr(_JOIN_SPANS))
 
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, as many as it takes to reach ``block_bytes``."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
-_LEAK_TYPES = (
-    pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.string()),
-)
 
-#: Sorted spans with overlapping and touching ones joined.
-_JOIN_SPANS = """
-aggregate(spans, cast(array() as array<struct<start:int,end:int>>), (done, s) ->
-  if(size(done) > 0 and element_at(done, -1).end >= s.start,
-     concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
-                                                               'end', greatest(element_at(done, -1).end, s.end)))),
-     concat(done, array(s))))
-"""
+Leaks = tuple[int, list[tuple[int, int]], set[str | None]]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+def search_batches(batches: Iterator[pa.RecordBatch], files: list[str]) -> Iterator[tuple[pa.RecordBatch, list[Leaks]]]:
+    """Each batch with (number of words, spans, items) of every ``text`` in it, over all parts of the benchmark."""
+    only = read_automaton(files[0]) if len(files) == 1 else None
+    for block in _blocks(batches, 0 if only else BLOCK_BYTES):
+        found: list[list[Leaks]] = [[(0, [], set())] * len(batch) for batch in block]
+        for file in files:
+            automaton = only or read_automaton(file)
+            for batch, leaks in zip(block, found, strict=True):
+                for i, text in enumerate(batch.column("text")):
+                    words = words_of((text.as_py() or "").encode())
+                    spans, items = automaton.find(words)
+                    leaks[i] = (len(words), joined_spans(leaks[i][1] + spans), leaks[i][2] | items)
+        yield from zip(block, found, strict=True)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """(doc_id, n_words, spans, items): what each document shares with the benchmark, one row per input row.
+
+    ``spans`` are the word ranges (start, end exclusive) hit by item windows,
+    ``items`` the sorted ids, as text, of the items they come from. Null texts
+    have no words; items without words are ignored; items that share an id
+    count as one. Passages of an item without id are hit like others, but no
+    item is named for them. An empty benchmark finds nothing.
+    """
+    files = write_parts(benchmark, part_bytes)
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    types = {"doc_id": pa.int64(), "n_words": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, leaks in search_batches(batches, files):
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "n_words": [n for n, _, _ in leaks],
+                "spans": [[{"start": a, "end": b} for a, b in spans] for _, spans, _ in leaks],
+                "items": [sorted(items - {None}) for _, _, items in leaks],
+            }
+            yield pa.RecordBatch.from_pydict(columns, pa.schema(types))
+
+    schema = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema)
 
 
 def hit_words():
     return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_coverage: float = MAX_COVERAGE) -> DataFrame:
+def remove_leaks(
+    docs: DataFrame, benchmark: DataFrame, max_coverage: float = MAX_COVERAGE, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """A document table without benchmark passages.
 
     The text of every hit span is cut out, from its first word to its last. A
     document with more than ``max_coverage`` of its words in such spans is
-    dropped. Other documents stay as they are.
+    dropped. Other documents stay as they are, whatever their id.
     """
-    rows = docs.select(*DOCUMENT_COLUMNS)
-    for items in benchmark_parts(benchmark):
-        build = _shared_automaton(items)
-
-        def clean(batches: Iterator[pa.RecordBatch], build=build) -> Iterator[pa.RecordBatch]:
-            automaton = build()
-            for batch in batches:
-                keep, texts, sizes = [], [], batch.column("n_chars").to_pylist()
-                for i, text in enumerate(batch.column("text")):
-                    text = text.as_py()
-                    words = words_of(text.encode()) if text else []
-                    spans, _ = automaton.find(words)
-                    keep.append(sum(b - a for a, b in spans) <= max_coverage * len(words))
-                    if spans and keep[-1]:
-                        text = cut_words(text, spans)
-                        sizes[i] = len(text)
-                    texts.append(text)
-                columns = {name: batch.column(name) for name in batch.schema.names}
-                columns |= {"text": pa.array(texts, batch.schema.field("text").type), "n_chars": pa.array(sizes, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns).filter(pa.array(keep, pa.bool_()))
-
-        rows = rows.withColumn("n_chars", F.col("n_chars").cast("long")).mapInArrow(clean, rows.schema)
-    return rows
+    files = write_parts(benchmark, part_bytes)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, leaks in search_batches(batches, files):
+            texts, sizes = batch.column("text").to_pylist(), batch.column("n_chars").to_pylist()
+            keep = [sum(b - a for a, b in spans) <= max_coverage * n for n, spans, _ in leaks]
+            for i, (_, spans, _) in enumerate(leaks):
+                if spans and keep[i]:
+                    texts[i] = cut_words(texts[i], spans)
+                    sizes[i] = len(texts[i])
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            columns |= {"text": pa.array(texts, batch.schema.field("text").type), "n_chars": pa.array(sizes, pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns).filter(pa.array(keep, pa.bool_()))
+
+    rows = docs.select(*DOCUMENT_COLUMNS).withColumn("n_chars", F.col("n_chars").cast("long"))
+    return rows.mapInArrow(clean, rows.schema)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -7,6 +7,10 @@ id and the seed, read as a number from 0 to 1, falls below the rest of the
 rate. The draw depends on the id and seed alone, so reruns, other
 partitionings and lost executors give the same mix.
 
+In a source of few documents one draw can miss the target by far. So every
+source tries several seeds, in one further aggregate over the documents' sizes,
+and takes the one that brings it nearest to its target.
+
 Only one row per source is shuffled; a source that holds most documents is
 summed within each task first.
 """
@@ -21,6 +25,8 @@ from sitecensus.llm.tables import DOCUMENT_COLUMNS, read_table, whole_text, writ
 MAX_REPEATS = 3.0
 WEIGHTS = (1.0, 2.0, 3.0)
 SEED = 17
+#: Seeds that each source tries.
+TRIALS = 32
 
 
 def word_count(text: str = "text") -> Column:
@@ -65,9 +71,18 @@ def target_sizes(sources: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFr
     )
 
 
-def copies(rate: str = "rate", doc_id: str = "doc_id", seed: int = SEED) -> Column:
-    """How often a document is taken: floor(rate), and one more with the fraction as its probability."""
-    draw = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+def draw_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """What a document's draw hangs on: its id, or its text if it has none."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(whole_text(text)))
+
+
+def copies(rate: str | Column, key: str | Column, seed: int | str) -> Column:
+    """How often a document is taken: floor(rate), and one more with the fraction as its probability.
+
+    ``seed`` is a number or names a column of type long.
+    """
+    seed = F.col(seed) if isinstance(seed, str) else F.lit(seed).cast("long")
+    draw = F.pmod(F.xxhash64(key, seed), F.lit(1 << 52)) / F.lit(float(1 << 52))
     whole = F.floor(rate)
     return (whole + (draw < F.col(rate) - whole).cast("long")).cast("long")
 
@@ -79,18 +94,39 @@ def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def source_rates(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """(source, source_size, weight, target, rate) from (source, size) rows."""
+def source_rates(
+    sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS, seed: int = SEED
+) -> DataFrame:
+    """(source, source_size, weight, target, rate, seed) from (source, key, size) rows.
+
+    ``seed`` is the one of ``TRIALS`` seeds, from the given one on, whose draws
+    take nearest to the source's target; the smallest of equally near ones.
+    """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return written(target_sizes(cyclic_weights(sources, weights), max_repeats), "source_rates")
+    rates = written(target_sizes(cyclic_weights(sources, weights), max_repeats), "source_targets")
+    trials = range(seed, seed + TRIALS)
+    taken = (
+        _with_rates(sizes, rates)
+        .groupBy(*rates.columns)
+        .agg(*(F.sum(copies("rate", "key", s) * F.col("size")).alias(f"__taken_{s}") for s in trials))
+    )
+    misses = [F.struct(F.abs(F.col(f"__taken_{s}") - F.col("target")), F.lit(s).cast("long").alias("seed")) for s in trials]
+    return written(taken.select(*rates.columns, F.array_min(F.array(*misses))["seed"].alias("seed")), "source_rates")
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    return written(docs.select("doc_id", "source", draw_key().alias("key"), word_count().alias("size")), "document_sizes")
 
 
 def mix_report(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """(doc_id, size, source_size, target, taken, copies) for every document; ``taken`` counts repeats."""
-    sizes = written(docs.select("doc_id", "source", word_count().alias("size")), "document_sizes")
+    """(doc_id, size, source_size, target, taken, copies), one row per input row; ``taken`` counts repeats.
+
+    Rows that repeat an id draw alike; rows without id draw by their text.
+    """
+    sizes = document_sizes(docs)
     return (
-        _with_rates(sizes, source_rates(sizes))
-        .withColumn("copies", copies(seed=seed))
+        _with_rates(sizes, source_rates(sizes, seed=seed))
+        .withColumn("copies", copies("rate", "key", "seed"))
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
     )
 
@@ -101,10 +137,9 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     Columns are those of a document table plus ``copy``. Empty and null texts
     have no words but are taken like others of their source.
     """
-    rates = source_rates(docs.select("source", word_count().alias("size")))
     return (
-        _with_rates(docs.select(*DOCUMENT_COLUMNS), rates)
-        .withColumn("__n", copies(seed=seed))
+        _with_rates(docs.select(*DOCUMENT_COLUMNS), source_rates(document_sizes(docs), seed=seed))
+        .withColumn("__n", copies("rate", draw_key(), "seed"))
         .where(F.col("__n") > 0)
         .select(*DOCUMENT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))).alias("copy"))
     )
