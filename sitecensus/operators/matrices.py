@@ -13,6 +13,9 @@ from sitecensus.functions import columns as C
 from sitecensus.functions.ranking import with_ordinal
 from sitecensus.session import ensure_checkpoint_dir
 
+#: Labels that one row of the label table holds.
+LABELS_PER_BLOCK = 1000
+
 
 def _ranked_totals(counts: DataFrame, axis: str, rank: str) -> DataFrame:
     totals = counts.groupBy(axis).agg(F.sum("__n").alias("__total"))
@@ -35,9 +38,12 @@ def count_matrix(df: DataFrame, row: str, col: str, count_name: str = "file_coun
     rows = _ranked_totals(counts, row, "row_rank")
     cols = _ranked_totals(counts, col, "col_rank")
 
-    # Every row value takes the list of labels, so a dense row is written out where its total lies.
-    labels = cols.agg(F.collect_list(F.struct(F.col(col), "col_rank"))).scalar()
-    dense = rows.select(row, "row_rank", F.inline(labels))
+    # Row values meet the labels block by block, so no task and no join row holds all labels.
+    block = F.floor((F.col("col_rank") - 1) / LABELS_PER_BLOCK).cast("int").alias("__block")
+    blocks = cols.groupBy(block).agg(F.collect_list(F.struct(F.col(col), "col_rank")).alias("__labels"))
+    last = cols.agg(F.max(block)).scalar()
+    wanted = rows.select(row, "row_rank", F.explode(F.sequence(F.lit(0), last)).alias("__block"))
+    dense = wanted.join(blocks, "__block").select(row, "row_rank", F.inline("__labels"))
     cells = dense.join(counts, [row, col], "left").withColumn("__total", F.coalesce("__n", F.lit(0)))
 
     def part(found: DataFrame, margin: bool) -> DataFrame:
