@@ -30,3 +30,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = shared_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_digest(text: str = "text") -> Column:
+    """The SHA-256 of the whole text, in 32 bytes."""
+    return F.unhex(F.sha2(whole_text(text), 256))
+
+
+def numbered(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns with a number for each ``row`` and the ``digest`` of its text, written.
+
+    Ids can be missing or repeated; the numbers, once written, tell every row
+    from all others.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), text_digest().alias("digest"), *columns)
+    return written(rows, "numbered")
+
+
+def kept_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The document columns of the numbered rows that ``decisions`` (row, kept) keep."""
+    return rows.join(decisions.where("kept").select("row"), "row", "left_semi").select(*DOCUMENT_COLUMNS)
