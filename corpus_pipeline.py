@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecensus.llm import decontamination, exact_dedup, mixing, near_dedup, quality
-from sitecensus.llm.tables import DOCUMENT_COLUMNS, read_table, written
+from sitecensus.llm.tables import read_table, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -18,18 +18,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return quality.keep_good(docs, quality.fit(docs, read_table(spark, tables_dir, "labels")))
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.select(*DOCUMENT_COLUMNS).join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi")
-
-
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _kept(docs, exact_dedup.deduplicate(docs, exact_dedup.new_index(spark)))
+    return exact_dedup.drop_copies(docs, exact_dedup.new_index(spark))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of nearly equal texts."""
-    return _kept(docs, near_dedup.near_duplicate_classes(docs))
+    return near_dedup.drop_near_copies(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
