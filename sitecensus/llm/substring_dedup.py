@@ -12,6 +12,11 @@ builds suffix arrays over blocks of them by two-stage sorting: only suffixes
 smaller than their successor are compared directly; the order of all others
 follows from scanning the sorted buckets. Neighbours in a suffix array with a
 common prefix of ``MATCH`` bytes are repeats.
+
+A passage shorter than ``MATCH`` that very many documents hold, each with other
+text around it, gives one anchor a large group. Such groups are dealt out again
+by longer grams, which tell the texts around the passage apart, until every
+group fits a suffix array.
 """
 
 from __future__ import annotations
@@ -27,8 +32,10 @@ from sitecensus.llm import textbytes as T
 from sitecensus.llm.tables import read_table, whole_text, written
 
 MATCH = 200
-GRAM = 64
-#: Text that one suffix array covers, about. A group of segments with one anchor is never parted.
+#: Bytes of the grams that serve as anchors; each is used on the groups that are too large under the one before.
+#: With the last, only equal strings share an anchor.
+GRAMS = (64, 132, 184, MATCH)
+#: Text that one suffix array covers, about, and the most that the distinct segments of one anchor may have.
 ARRAY_BYTES = 4 << 20
 #: Ends each segment in a suffix array; the byte never occurs in UTF-8.
 _END = b"\xff"
@@ -43,7 +50,7 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def anchored_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchored_segments(data: np.ndarray, offsets: np.ndarray, gram: int = GRAMS[0]) -> tuple[np.ndarray, ...]:
     """(anchor, content hash, row, start in the document, number of strings, holds its anchor twice) of every segment of a block."""
     rows = np.flatnonzero(np.diff(offsets) >= MATCH)
     if not len(rows):
@@ -51,8 +58,8 @@ def anchored_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     power, inverse = T.powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(T.BYTE_VALUES[data] * power[:-1], out=sums[1:])
-    grams = T.mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[: len(data) - GRAM + 1])
-    least = _sliding_least(grams, MATCH - GRAM + 1)
+    grams = T.mixed((sums[gram:] - sums[:-gram]) * inverse[: len(data) - gram + 1])
+    least = _sliding_least(grams, MATCH - gram + 1)
     inside = np.zeros(len(least) + 1, np.int8)
     inside[offsets[rows]] += 1
     np.subtract.at(inside, offsets[rows + 1] - MATCH + 1, 1)
@@ -68,7 +75,7 @@ def anchored_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     content = T.mixed((sums[stop] - sums[start]) * inverse[start] + (stop - start).astype(np.uint64))
     # Only a segment with two places of its anchor can hold equal strings itself. Such places follow each other
     # among all grams that are the least of some string, and one string starts with both in it or next to it.
-    width = MATCH - GRAM + 1
+    width = MATCH - gram + 1
     edge = np.zeros(width - 1, np.uint64)
     chosen = np.flatnonzero(~_sliding_least(~np.concatenate((edge, least, edge)), width) == grams)
     pair = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) <= width)
@@ -79,14 +86,14 @@ def anchored_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return least[start], content, row, start - offsets[row], end - start, twice
 
 
-def text_segments(texts: DataFrame) -> DataFrame:
+def text_segments(texts: DataFrame, gram: int = GRAMS[0]) -> DataFrame:
     """(anchor, content, doc_id, start, n, twice): the segments of every text; shorter texts than ``MATCH`` have none."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, _, data, offsets in T.blocks(batch.column(1)):
-                anchor, content, row, start, n, twice = anchored_segments(data, offsets)
+                anchor, content, row, start, n, twice = anchored_segments(data, offsets, gram)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": anchor.view(np.int64), "content": content.view(np.int64), "doc_id": ids[first + row],
                     "start": start.astype(np.int32), "n": n.astype(np.int32), "twice": twice,
@@ -188,8 +195,8 @@ _RUNS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _RUNS_SQL = "array<struct<start:int,end:int>>"
 
 
-def repeated_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """(anchor, content, runs): the repeated byte ranges of each distinct segment of a repeated anchor."""
+def distinct_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """(anchor, content, copies, body): the text of each distinct segment."""
     distinct = segments.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("at")
     )
@@ -197,10 +204,14 @@ def repeated_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
         F.collect_list(F.struct("at.start", "at.n", "anchor", "content", "copies")).alias("places")
     )
     bodies = texts.join(places, "doc_id").select("text", F.explode("places").alias("p"))
-    bodies = bodies.select(
+    return bodies.select(
         "p.anchor", "p.content", "p.copies", F.substring("text", F.col("p.start") + 1, F.col("p.n") + MATCH - 1).alias("body")
     )
 
+
+def repeated_segments(bodies: DataFrame) -> DataFrame:
+    """(anchor, content, runs): the repeated byte ranges of each distinct segment."""
+
     def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, int, bytes]] = []
         size = 0
@@ -226,24 +237,51 @@ def repeated_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
     return dealt.mapInArrow(sort_blocks, f"anchor long, content long, runs {_RUNS_SQL}").where(F.size("runs") > 0)
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, runs) for documents that hold repeated strings; runs may overlap."""
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    segments = written(text_segments(texts), "segments")
+def _crowded_anchors(segments: DataFrame, limit: int) -> DataFrame:
+    """(anchor) of groups whose distinct segments have more than ``limit`` bytes."""
+    distinct = segments.where("large").groupBy("anchor", "content").agg(F.first("n").alias("n"))
+    size = F.sum(F.col("n") + MATCH - 1)
+    return distinct.groupBy("anchor").agg(size.alias("size")).where(F.col("size") > limit).select("anchor")
+
+
+def _repeats_in_crowds(texts: DataFrame, segments: DataFrame, grams: tuple[int, ...], limit: int) -> DataFrame:
+    """Like :func:`repeated_segments`, with the distinct segments dealt out anew as texts of their own."""
+    bodies = written(distinct_segments(texts, segments), "crowded_segments")
+    # Equal segments have equal anchors, so the content alone names a segment.
+    inner = repeated_ranges(bodies.select(F.col("content").alias("doc_id"), F.col("body").alias("text")), grams, limit)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("body").alias("end")))
+    copied = bodies.where("copies > 1").select("anchor", "content", whole.alias("runs"))
+    single = bodies.where("copies = 1").select("anchor", "content")
+    return copied.unionByName(single.join(inner.withColumnRenamed("doc_id", "content"), "content"))
+
+
+def repeated_ranges(texts: DataFrame, grams: tuple[int, ...] = GRAMS, limit: int = ARRAY_BYTES) -> DataFrame:
+    """(doc_id, runs) for the (doc_id, text) rows that hold repeated strings; runs may overlap."""
+    segments = written(text_segments(texts, grams[0]), "segments")
     places = F.sum(F.when(F.col("twice"), 2).otherwise(1))
-    shared = segments.groupBy("anchor").agg(places.alias("places")).where("places > 1").select("anchor")
+    large = F.sum(F.col("n") + MATCH - 1) > limit
+    shared = segments.groupBy("anchor").agg(places.alias("places"), large.alias("large")).where("places > 1").drop("places")
     segments = written(segments.drop("twice").join(shared, "anchor"), "shared_segments")
-    found = segments.join(repeated_segments(texts, segments), ["anchor", "content"])
+    crowded = written(_crowded_anchors(segments, limit), "crowded_anchors") if grams[1:] else None
+    if crowded is None or crowded.isEmpty():
+        repeats = repeated_segments(distinct_segments(texts, segments))
+    else:
+        rest = segments.join(crowded, "anchor", "left_anti")
+        repeats = repeated_segments(distinct_segments(texts, rest)).unionByName(
+            _repeats_in_crowds(texts, segments.join(crowded, "anchor", "left_semi"), grams[1:], limit)
+        )
+    found = segments.join(repeats, ["anchor", "content"])
     moved = F.transform("runs", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end")))
     return found.select("doc_id", moved.alias("runs")).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, limit: int = ARRAY_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept), one row per document.
 
     ``kept`` holds the bytes that remain, joined; characters are cut where
     repeats begin or end within them. Null counts as empty, and texts shorter
-    than ``MATCH`` bytes stay whole. Ids are expected to be unique.
+    than ``MATCH`` bytes stay whole. Ids are expected to be unique. Groups of
+    segments with over ``limit`` bytes are split; the result doesn't depend on it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +304,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    return texts.join(repeated_ranges(docs), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    return texts.join(repeated_ranges(texts, limit=limit), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
