@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitecensus.functions import columns as C
 from sitecensus.operators import enrich as E
 from sitecensus.operators import listing as L
-from sitecensus.operators import moves, quality, summaries
+from sitecensus.operators import growth, moves, quality, summaries
 from sitecensus.operators.coverage import coverage_change
 from sitecensus.session import named_dir, shared_dir
 from sitecensus.sources.snapshot import publish, publish_together, read_published
@@ -59,6 +59,11 @@ def late_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.late_observations(*_feed(spark, tables_dir))
 
 
+def site_size_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes on the site at the end of each crawl."""
+    return growth.site_size_over_time(*_feed(spark, tables_dir))
+
+
 def resumed_crawl_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.resumed_crawl_overlap(*_feed(spark, tables_dir))
 
