@@ -153,15 +153,32 @@ def top_extensions(files: DataFrame, n: int = 25) -> DataFrame:
     return top_n(counts, [F.col("file_count").desc(), F.col("extension").asc()], n)
 
 
-def download_scopes(files: DataFrame, mb_per_s: float = vocab.DOWNLOAD_MB_PER_S) -> DataFrame:
-    """Files, MB and transfer minutes of three nested Excel/PDF scopes."""
+def download_conditions() -> dict[str, Column]:
+    """Which files each of the three nested download scopes holds."""
     xp = format_is_excel_pdf()
     kind = F.col("content_kind")
-    scopes = {
+    return {
         "statements": xp & (kind == "financial_statement"),
         "candidates": xp & kind.isin(*vocab.CANDIDATE_KINDS),
         "all_excel_pdf": xp,
     }
+
+
+def download_lists(files: DataFrame, scope: str = "candidates", lists: int = 8) -> DataFrame:
+    """(file_path, size, list): the files of a download scope in ``lists`` work lists of about equal size.
+
+    Files are dealt out in turn, largest first, so no two lists differ by more
+    than the largest file. A repeated path is listed once, with its largest size.
+    """
+    size = F.greatest(F.coalesce(F.max("size"), F.lit(0)), F.lit(0)).cast("long").alias("size")
+    wanted = files.where(download_conditions()[scope] & F.col("file_path").isNotNull()).groupBy("file_path").agg(size)
+    dealt = with_ordinal(wanted, [F.col("size").desc(), F.col("file_path").asc()], "turn")
+    return dealt.select("file_path", "size", (F.pmod(F.col("turn") - 1, F.lit(lists)) + 1).cast("int").alias("list"))
+
+
+def download_scopes(files: DataFrame, mb_per_s: float = vocab.DOWNLOAD_MB_PER_S) -> DataFrame:
+    """Files, MB and transfer minutes of three nested Excel/PDF scopes."""
+    scopes = download_conditions()
     aggs = []
     for name, cond in scopes.items():
         aggs += [

@@ -106,6 +106,11 @@ def download_plan_by_company(spark: SparkSession, tables_dir: str, view: ScopeSp
     return S.download_plan_by_company(view_files(spark, tables_dir, view))
 
 
+def download_lists(spark: SparkSession, tables_dir: str, scope: str = "candidates", lists: int = 8) -> DataFrame:
+    """The files to download, in work lists of about equal size."""
+    return S.download_lists(all_files(spark, tables_dir), scope, lists)
+
+
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.filter_options(all_files(spark, tables_dir))
 

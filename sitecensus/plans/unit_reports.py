@@ -97,3 +97,10 @@ def statement_reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.statement_reporting_lag(
         read_table(spark, tables_dir, "statement_units"), read_table(spark, tables_dir, "inventory_files")
     )
+
+
+def named_months_without_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months named by statement files that none of their units covers."""
+    return statements.named_months_without_units(
+        read_table(spark, tables_dir, "statement_units"), read_table(spark, tables_dir, "inventory_files")
+    )
