@@ -30,8 +30,8 @@ def work_dir(spark: SparkSession) -> str:
     """The folder for written tables and checkpoints, shared by all machines.
 
     ``spark.checkpoint.dir`` names it, or else the context's checkpoint
-    directory. A session with neither uses a folder in its warehouse, which
-    every session has and which all executors reach as well.
+    directory. A session with neither uses a folder in its warehouse; on a
+    cluster, one of the three must be on storage that all machines share.
     """
     return (
         spark.conf.get("spark.checkpoint.dir", None)
