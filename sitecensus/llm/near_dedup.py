@@ -14,8 +14,13 @@ different from it, often variants of one template, are sampled again into more
 and longer bands, which only closer texts share, together with the texts they
 shared a band with. What no chain of links joins yet is sorted within each band
 by further samples, which puts close texts next to each other, and each text is
-compared with the few that follow it. The work grows with the number of texts,
-not with the pairs of a band.
+compared with the few that follow it. So far the work grows with the number of
+texts, not with the pairs of a band.
+
+These steps only save comparisons. In the end, every pair of texts that shares
+a band and that no chain of links joins is settled: an upper bound of the
+similarity, from small outlines of both texts, rules it out, or the whole texts
+are compared.
 """
 
 from __future__ import annotations
@@ -42,6 +47,8 @@ RARE = 0.2
 COARSE, FINE = (30, 3, 10), (320, 16, 250)
 #: How many of the texts that follow it in a sorted band a text is compared with, and how many samples they are sorted by.
 NEIGHBOURS, SORT_SAMPLES = 16, 8
+#: Numbers in the outline of a text, and how many texts of a band at most meet as many others in one group.
+OUTLINE, BLOCK = 128, 512
 
 
 def _gamma_quantiles(n: int = 1 << 16) -> np.ndarray:
@@ -282,6 +289,67 @@ class _Comparison:
         self._compare(neighbour_pairs(placed.select("band", key.alias("key"), "node", "component"), reach))
 
 
+    def meet_rest(self, rows: DataFrame) -> None:
+        """Settle every pair of texts of a band that no chain of links joins; ``rows`` has (band, node)."""
+        parts = connected_components(self.links())
+        placed = rows.join(parts, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+        needed = rows.select(F.col("node").alias("doc_id")).distinct()
+        self._compare(unmet_pairs(placed, outlines(self.texts.join(needed, "doc_id"), self.idf), self.threshold))
+
+
+def outlines(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """(node, outline): the weights of each text's shingles, summed over ``OUTLINE`` classes of shingles.
+
+    What two texts share of a class is at most the smaller of its two sums.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in T.blocks(batch.column(1)):
+                shingles, weights, bounds = weighted_shingles(data, offsets, idf)
+                own = np.repeat(np.arange(last - first), np.diff(bounds))
+                kind = (T.mixed(shingles) % np.uint64(OUTLINE)).astype(np.int64)
+                sums = np.bincount(own * OUTLINE + kind, weights, (last - first) * OUTLINE).astype("<f4").reshape(-1, OUTLINE)
+                found = pa.array([row.tobytes() for row in sums], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), found], ["node", "outline"])
+
+    return texts.select("doc_id", "text").mapInArrow(draw, "node long, outline binary")
+
+
+def unmet_pairs(rows: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) of texts of one band but different components whose outlines allow a similarity of ``threshold``.
+
+    ``rows`` has (band, node, component), ``drawn`` has (node, outline). A
+    large band is cut into blocks, and each two blocks meet in a group of their
+    own, so that groups stay small and are spread over tasks.
+    """
+
+    def meet(group: pa.Table) -> pa.Table:
+        node, component, block = (group.column(k).to_numpy() for k in ("node", "component", "block"))
+        outline = np.frombuffer(b"".join(group.column("outline").to_pylist()), "<f4").reshape(-1, OUTLINE)
+        total = outline.sum(axis=1)
+        within = group.column("low")[0] == group.column("high")[0]
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        # A little less than the threshold, for sums that were rounded.
+        least = threshold * (1 - 1e-4)
+        for i in range(len(node) - 1):
+            apart = (component[i + 1 :] != component[i]) & (within | (block[i + 1 :] != block[i]))
+            apart &= np.minimum(total[i + 1 :], total[i]) >= least * np.maximum(total[i + 1 :], total[i])
+            at = i + 1 + np.flatnonzero(apart)
+            shared = np.minimum(outline[at], outline[i]).sum(axis=1)
+            at = at[shared >= least * (total[at] + total[i] - shared)]
+            a.append(np.minimum(node[at], node[i]))
+            b.append(np.maximum(node[at], node[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    bands = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.min("component").alias("x"), F.max("component").alias("y"))
+    placed = rows.join(bands.where("x < y"), "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(drawn, "node")
+    ends = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    groups = placed.select("band", "node", "component", "block", "outline", *ends).groupBy("band", "low", "high")
+    return groups.applyInArrow(meet, "a long, b long")
+
+
 def neighbour_pairs(rows: DataFrame, reach: int = NEIGHBOURS) -> DataFrame:
     """(a, b) of texts of different components at most ``reach`` places apart when a band is sorted by ``key``.
 
@@ -320,10 +388,12 @@ def link_texts(docs: DataFrame, signed: DataFrame, idf: np.ndarray, threshold: f
     larger = bands.where("n > 2")
     left = compared.meet_leaders(bands).join(larger.select("band").distinct(), "band", "left_semi")
     if not left.isEmpty():
-        around = larger.join(left.select("band").distinct(), "band", "left_semi").select(F.col("node").alias("doc_id")).distinct()
+        crowded = larger.join(left.select("band").distinct(), "band", "left_semi")
+        around = crowded.select(F.col("node").alias("doc_id")).distinct()
         signed = written(signatures(texts.join(around, "doc_id"), idf, FINE), "fine_signatures")
         fine = shared_bands(signed)
         compared.meet_neighbours(fine, signed.select(F.col("doc_id").alias("node"), "samples"))
+        compared.meet_rest(crowded.select("band", "node"))
     return compared.links()
 
 

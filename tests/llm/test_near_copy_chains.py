@@ -49,3 +49,17 @@ def test_a_large_family_around_the_threshold_keeps_its_links(spark):
             similar += 1
             joined += got[i] == got[j]
     assert similar > 200 and joined >= 0.9 * similar, (similar, joined)
+
+
+def test_every_similar_pair_of_a_band_is_left_for_comparison(spark, monkeypatch):
+    """A band larger than a block loses no pair, however far apart its texts are when sorted."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(50)]
+    texts += [f"{t} end" for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    drawn = near_dedup.outlines(docs, near_dedup.inverse_frequencies(docs))
+    # The last pair is in one component already.
+    rows = spark.createDataFrame([(7, k, 49 if k == 99 else k) for k in range(100)], "band long, node long, component long")
+    got = [tuple(r) for r in near_dedup.unmet_pairs(rows, drawn, 0.8).collect()]
+    assert sorted(got) == [(k, k + 50) for k in range(49)]
