@@ -14,7 +14,7 @@ different from it, often variants of one template, are sampled again into more
 and longer bands, which only closer texts share, together with the texts they
 shared a band with. What no chain of links joins yet is sorted within each band
 by further samples, which puts close texts next to each other, and each text is
-compared with the few that follow it. So far the work grows with the number of
+compared with the next one in two of its bands. So far the work grows with the number of
 texts, not with the pairs of a band.
 
 These steps only save comparisons. In the end, every pair of texts that shares
@@ -45,8 +45,8 @@ RARE = 0.2
 #: Texts at the threshold share a band with a chance of 0.999 and 0.99; texts at a similarity of 0.5 with a chance
 #: of 0.7 and 0.004.
 COARSE, FINE = (30, 3, 10), (320, 16, 250)
-#: How many of the texts that follow it in a sorted band a text is compared with, and how many samples they are sorted by.
-NEIGHBOURS, SORT_SAMPLES = 16, 8
+#: How many samples the texts of a band are sorted by.
+SORT_SAMPLES = 8
 #: Numbers in the outline of a text, and how many texts of a band at most meet as many others in one group.
 OUTLINE, BLOCK = 128, 512
 
@@ -261,33 +261,23 @@ class _Comparison:
         return written(hung.join(first, "band").where(F.col("hub") != F.col("main")).select("band", "node"), "open_bands")
 
     def meet_neighbours(self, rows: DataFrame, samples: DataFrame) -> None:
-        """Compare texts that no chain of links joins with their neighbours in each band.
+        """Compare texts that no chain of links joins with the next one in two of their bands.
 
-        ``rows`` has (band, node, n), ``samples`` has (node, samples). In bands
-        of up to ``NEIGHBOURS`` + 1 texts all are neighbours. Larger ones are
-        sorted by samples that differ from band to band, so that similar texts,
-        which share several bands, have a new chance to meet in each.
-
-        Before that, each text meets only the next one in two of its bands, the
-        most crowded and a random one. That joins most of a large group by a
-        few pairs for each text, and all further pairs within it are spared.
+        ``rows`` has (band, node, n), ``samples`` has (node, samples). The two
+        bands are a text's most crowded one and a random one. They are sorted by
+        samples that differ from band to band, which puts similar texts next to
+        each other. That joins most of a large group by a few pairs for each
+        text, and all further pairs within it are spared.
         """
         bands = rows.groupBy("node").agg(F.collect_list(F.struct("n", "band")).alias("bands")).join(samples, "node")
-        bands = written(bands, "bands_of_texts")
         drawn = F.transform("bands", lambda b: F.struct(F.xxhash64("node", b["band"]), b["n"].alias("n"), b["band"].alias("band")))
         random = F.array_max(drawn)
         two = F.array_distinct(F.array(F.array_max("bands"), F.struct(random["n"].alias("n"), random["band"].alias("band"))))
-        self._meet(bands.withColumn("bands", two), 1)
-        self._meet(bands, NEIGHBOURS)
-
-    def _meet(self, bands: DataFrame, reach: int) -> None:
-        """Compare the texts of (node, bands, samples) rows with the next ``reach`` of each band."""
-        placed = bands.join(connected_components(self.links()), "node", "left")
+        placed = bands.withColumn("bands", two).join(connected_components(self.links()), "node", "left")
         placed = placed.select("node", F.coalesce("component", "node").alias("component"), "samples", F.inline("bands"))
         at = F.pmod(F.xxhash64("band"), F.lit(FINE[0] - SORT_SAMPLES + 1)).cast("int") * 2 + 1
-        key = F.when(F.col("n") > NEIGHBOURS + 1, F.substr("samples", at, F.lit(2 * SORT_SAMPLES)))
-        self._compare(neighbour_pairs(placed.select("band", key.alias("key"), "node", "component"), reach))
-
+        key = F.substr("samples", at, F.lit(2 * SORT_SAMPLES))
+        self._compare(neighbour_pairs(placed.select("band", key.alias("key"), "node", "component")))
 
     def meet_rest(self, rows: DataFrame) -> None:
         """Settle every pair of texts of a band that no chain of links joins; ``rows`` has (band, node)."""
@@ -350,27 +340,20 @@ def unmet_pairs(rows: DataFrame, drawn: DataFrame, threshold: float) -> DataFram
     return groups.applyInArrow(meet, "a long, b long")
 
 
-def neighbour_pairs(rows: DataFrame, reach: int = NEIGHBOURS) -> DataFrame:
-    """(a, b) of texts of different components at most ``reach`` places apart when a band is sorted by ``key``.
+def neighbour_pairs(rows: DataFrame) -> DataFrame:
+    """(a, b) of texts of different components that are next to each other when a band is sorted by ``key``.
 
-    One range sort serves all bands, so a crowded band is spread over tasks; a
-    band without keys stays in one.
+    One range sort serves all bands, so a crowded band is spread over tasks.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.zeros((3, 0), np.int64)
         for batch in batches:
             band, node, component = now = np.hstack([last, np.array([batch.column(k).to_numpy() for k in range(3)])])
-            a, b = [], []
-            for step in range(1, reach + 1):
-                # Pairs within the rows carried over from the last batch were formed there.
-                first = max(last.shape[1] - step, 0)
-                x, y = np.arange(first, now.shape[1] - step), np.arange(first + step, now.shape[1])
-                meet = (band[x] == band[y]) & (component[x] != component[y])
-                a.append(np.minimum(node[x], node[y])[meet])
-                b.append(np.maximum(node[x], node[y])[meet])
-            last = now[:, -reach:]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+            meet = (band[1:] == band[:-1]) & (component[1:] != component[:-1])
+            low, high = np.minimum(node[1:], node[:-1])[meet], np.maximum(node[1:], node[:-1])[meet]
+            last = now[:, -1:]
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(parts, "band", "key").sortWithinPartitions("band", "key", "node")
