@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,17 @@ def fingerprint_vectors(texts: pa.Array) -> Vectors:
     return wide, signs
 
 
+def other_vectors(others: pa.Array, texts: pa.Array, own: Vectors) -> Vectors:
+    """Fingerprints of ``others``; one that is the next row's own text is taken from ``own``, the fingerprints of ``texts``."""
+    known = np.zeros(len(texts), bool)
+    if len(texts) > 1:
+        known[:-1] = pc.equal(others.slice(0, len(texts) - 1), texts.slice(1)).to_numpy(zero_copy_only=False)
+    found = tuple(np.roll(part, -1, axis=0) for part in own)
+    for part, new in zip(found, fingerprint_vectors(others.filter(pa.array(~known)))):
+        part[~known] = new
+    return found
+
+
 def encoded(vectors: Vectors) -> list[str]:
     wide, signs = vectors[0].astype("<u8"), vectors[1].astype("<u2")
     return [base64.b64encode(w.tobytes() + s.tobytes()).decode() for w, s in zip(wide, signs)]
@@ -111,10 +123,11 @@ def compare_texts(rows: DataFrame, text: str = "text", others: tuple[str, ...] =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = fingerprint_vectors(batch.column(len(stay)))
+            own_texts = batch.column(len(stay))
+            own = fingerprint_vectors(own_texts)
             columns = [*batch.columns[: len(stay)], pa.array(encoded(own), pa.string())]
             for k in range(len(others)):
-                other = fingerprint_vectors(batch.column(len(stay) + 1 + k))
+                other = other_vectors(batch.column(len(stay) + 1 + k), own_texts, own)
                 columns += [pa.array(encoded(other), pa.string()), pa.array(likeness(own, other))]
             yield pa.RecordBatch.from_arrays(columns, [*stay, *new.names])
 

@@ -3,15 +3,11 @@ import sys
 
 import pytest
 from pyspark.sql import SparkSession
+from table_folders import data_dir
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or odd."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = (

@@ -26,3 +26,14 @@ def test_texts_are_compared_row_by_row(spark):
     assert [r[:4] for r in got] == [(i, 1.0, *prints(a or "", b or "")) for i, a, b in cases]
     assert 0.3 < near[0] < 0.7 and near[1] < 0.3 and near[2:4] == [1, 1] and near[4] == 0 and 0 <= near[5] < 0.3
     assert P.compare_texts(rows.limit(0)).count() == 0
+
+
+def test_a_text_that_the_next_row_has_too_is_read_once(monkeypatch):
+    texts = pa.array(["a b c d", "e f g", "", "h i j k"])
+    others = pa.array(["e f g", "x y z", "h i j k", "a b c d"])
+    own, want = P.fingerprint_vectors(texts), P.fingerprint_vectors(others)
+    read, real = [], P.fingerprint_vectors
+    monkeypatch.setattr(P, "fingerprint_vectors", lambda rows: read.extend(rows.to_pylist()) or real(rows))
+    got = P.other_vectors(others, texts, own)
+    assert all((g == w).all() for g, w in zip(got, want)) and read == ["x y z", "a b c d"]
+    assert [len(part) for part in P.other_vectors(texts[:0], texts[:0], tuple(part[:0] for part in own))] == [0, 0]

@@ -6,11 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from edge_tables import files_df, units_df
 from sitecensus.operators.statements import MONTH_NAMES, announced_months, named_months_without_units
 from sitecensus.operators.summaries import download_lists
 from sitecensus.plans import inventory_reports, unit_reports
+from table_folders import data_dir
 
 
 def test_lists_differ_by_no_more_than_the_largest_file(spark):
