@@ -19,8 +19,9 @@ texts, not with the pairs of a band.
 
 These steps only save comparisons. In the end, every pair of texts that shares
 a band and that no chain of links joins is settled: an upper bound of the
-similarity, from small outlines of both texts, rules it out, or the whole texts
-are compared.
+similarity, from small outlines of both texts, rules it out, or all their
+shingles are compared. This happens where the texts of a band meet, and only
+links that join something leave there, so that pairs are never stored.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,8 @@ RARE = 0.2
 COARSE, FINE = (30, 3, 10), (320, 16, 250)
 #: How many samples the texts of a band are sorted by.
 SORT_SAMPLES = 8
-#: Numbers in the outline of a text, and how many texts of a band at most meet as many others in one group.
-OUTLINE, BLOCK = 128, 512
+#: Numbers in the outline of a text, and about how many texts of a band, with how many shingles, at most meet as many others in one group.
+OUTLINE, BLOCK, BLOCK_SHINGLES = 128, 512, 1 << 20
 
 
 def _gamma_quantiles(n: int = 1 << 16) -> np.ndarray:
@@ -279,46 +281,58 @@ class _Comparison:
         key = F.substr("samples", at, F.lit(2 * SORT_SAMPLES))
         self._compare(neighbour_pairs(placed.select("band", key.alias("key"), "node", "component")))
 
-    def meet_rest(self, rows: DataFrame) -> None:
-        """Settle every pair of texts of a band that no chain of links joins; ``rows`` has (band, node)."""
+    def meet_rest(self, rows: DataFrame) -> DataFrame:
+        """Settle every pair of texts of a band that no chain of links joins; return the (a, b) that join them.
+
+        ``rows`` has (band, node).
+        """
         parts = connected_components(self.links())
         placed = rows.join(parts, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        needed = rows.select(F.col("node").alias("doc_id")).distinct()
-        self._compare(unmet_pairs(placed, outlines(self.texts.join(needed, "doc_id"), self.idf), self.threshold))
+        split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        placed = written(placed.join(split.select("band"), "band"), "split_bands")
+        needed = placed.select(F.col("node").alias("doc_id")).distinct()
+        drawn = written(outlines(self.texts.join(needed, "doc_id"), self.idf), "outlines")
+        return written(unmet_pairs(placed, drawn, self.threshold), "last_links")
 
 
 def outlines(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """(node, outline): the weights of each text's shingles, summed over ``OUTLINE`` classes of shingles.
-
-    What two texts share of a class is at most the smaller of its two sums.
-    """
+    """(node, size, shingles, weights): the distinct shingles of each text, how many there are and what they weigh."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in T.blocks(batch.column(1)):
                 shingles, weights, bounds = weighted_shingles(data, offsets, idf)
-                own = np.repeat(np.arange(last - first), np.diff(bounds))
-                kind = (T.mixed(shingles) % np.uint64(OUTLINE)).astype(np.int64)
-                sums = np.bincount(own * OUTLINE + kind, weights, (last - first) * OUTLINE).astype("<f4").reshape(-1, OUTLINE)
-                found = pa.array([row.tobytes() for row in sums], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), found], ["node", "outline"])
+                ends = pa.array(bounds.astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (shingles.view(np.int64), weights)]
+                columns = [batch.column(0).slice(first, last - first), pa.array(np.diff(bounds).astype(np.int64)), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "size", "shingles", "weights"])
 
-    return texts.select("doc_id", "text").mapInArrow(draw, "node long, outline binary")
+    return texts.select("doc_id", "text").mapInArrow(draw, "node long, size long, shingles array<long>, weights array<float>")
 
 
 def unmet_pairs(rows: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
-    """(a, b) of texts of one band but different components whose outlines allow a similarity of ``threshold``.
+    """(a, b) with a similarity of at least ``threshold`` that join the components which share a band.
 
-    ``rows`` has (band, node, component), ``drawn`` has (node, outline). A
+    ``rows`` has (band, node, component), ``drawn`` is made by :func:`outlines`.
+    Every pair of texts of one band but different components is settled. A
     large band is cut into blocks, and each two blocks meet in a group of their
-    own, so that groups stay small and are spread over tasks.
+    own, so that groups stay small and are spread over tasks. Within a group, a
+    link makes one component of two, so a group yields fewer links than it has
+    texts.
     """
 
     def meet(group: pa.Table) -> pa.Table:
-        node, component, block = (group.column(k).to_numpy() for k in ("node", "component", "block"))
-        outline = np.frombuffer(b"".join(group.column("outline").to_pylist()), "<f4").reshape(-1, OUTLINE)
-        total = outline.sum(axis=1)
+        node, component, block, size = (group.column(k).to_numpy().copy() for k in ("node", "component", "block", "size"))
+        shingles, weights = (pc.list_flatten(group.column(k)).to_numpy() for k in ("shingles", "weights"))
         within = group.column("low")[0] == group.column("high")[0]
+        first = np.concatenate(([0], np.cumsum(size)))
+        # What two texts share of a class of shingles is at most the smaller of its two sums.
+        kind = (T.mixed(shingles.view(np.uint64)) % np.uint64(OUTLINE)).astype(np.int64)
+        sums = np.bincount(np.repeat(np.arange(len(node)) * OUTLINE, size) + kind, weights, len(node) * OUTLINE)
+        outline = sums.astype(np.float32).reshape(-1, OUTLINE)
+        total = np.add.reduceat(weights, first[:-1], dtype=np.float64)
+        different, place = np.unique(shingles, return_inverse=True)
+        own = np.zeros(len(different), np.float32)
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         # A little less than the threshold, for sums that were rounded.
         least = threshold * (1 - 1e-4)
@@ -328,15 +342,28 @@ def unmet_pairs(rows: DataFrame, drawn: DataFrame, threshold: float) -> DataFram
             at = i + 1 + np.flatnonzero(apart)
             shared = np.minimum(outline[at], outline[i]).sum(axis=1)
             at = at[shared >= least * (total[at] + total[i] - shared)]
-            a.append(np.minimum(node[at], node[i]))
-            b.append(np.maximum(node[at], node[i]))
+            if not len(at):
+                continue
+            ends = np.cumsum(size[at])
+            start = ends - size[at]
+            each = np.arange(ends[-1]) + np.repeat(first[at] - start, size[at])
+            mine = slice(first[i], first[i + 1])
+            own[place[mine]] = weights[mine]
+            shared = np.add.reduceat(np.minimum(own[place[each]], weights[each]), start, dtype=np.float64)
+            own[place[mine]] = 0
+            at = at[shared / (total[at] + total[i] - shared) >= threshold]
+            joined, one = np.unique(component[at], return_index=True)
+            a.append(np.minimum(node[at[one]], node[i]))
+            b.append(np.maximum(node[at[one]], node[i]))
+            component[np.isin(component, joined)] = component[i]
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    bands = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.min("component").alias("x"), F.max("component").alias("y"))
-    placed = rows.join(bands.where("x < y"), "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES))
+    bands = rows.join(drawn.select("node", "size"), "node").groupBy("band").agg(blocks.alias("blocks"))
+    placed = rows.join(bands, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(drawn, "node")
     ends = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    groups = placed.select("band", "node", "component", "block", "outline", *ends).groupBy("band", "low", "high")
+    groups = placed.select("band", "node", "component", "block", "size", "shingles", "weights", *ends).groupBy("band", "low", "high")
     return groups.applyInArrow(meet, "a long, b long")
 
 
@@ -376,7 +403,7 @@ def link_texts(docs: DataFrame, signed: DataFrame, idf: np.ndarray, threshold: f
         signed = written(signatures(texts.join(around, "doc_id"), idf, FINE), "fine_signatures")
         fine = shared_bands(signed)
         compared.meet_neighbours(fine, signed.select(F.col("doc_id").alias("node"), "samples"))
-        compared.meet_rest(crowded.select("band", "node"))
+        return compared.links().unionByName(compared.meet_rest(crowded.select("band", "node")))
     return compared.links()
 
 

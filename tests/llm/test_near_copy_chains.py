@@ -63,3 +63,31 @@ def test_every_similar_pair_of_a_band_is_left_for_comparison(spark, monkeypatch)
     rows = spark.createDataFrame([(7, k, 49 if k == 99 else k) for k in range(100)], "band long, node long, component long")
     got = [tuple(r) for r in near_dedup.unmet_pairs(rows, drawn, 0.8).collect()]
     assert sorted(got) == [(k, k + 50) for k in range(49)]
+
+
+def test_a_band_yields_links_and_not_its_pairs(spark, monkeypatch):
+    """Of texts that are all alike, fewer links than texts join each two blocks; texts just too different yield none."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 30)
+    template = [f"t{k}" for k in range(1200)]
+
+    def links(changed):
+        rng = random.Random(changed)
+        texts = []
+        for k in range(90):
+            words = template[:]
+            for at in rng.sample(range(0, 1200, 6), changed):
+                words[at] = f"v{k}x{at}"
+            texts.append(" ".join(words))
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        rows = spark.createDataFrame([(7, k, k) for k in range(90)], "band long, node long, component long")
+        idf = near_dedup.inverse_frequencies(docs)
+        return near_dedup.unmet_pairs(rows, near_dedup.outlines(docs, idf), 0.8), list(weighted(texts))
+
+    near, _ = links(3)
+    assert near.count() < 3 * 90
+    assert {r["component"] for r in near_dedup.connected_components(near).collect()} == {0}
+    assert near_dedup.connected_components(near).count() == 90
+
+    apart, texts = links(20)
+    found = [sum(min(w, b[s]) for s, w in a.items() if s in b) / sum((a | b).values()) for a, b in combinations(texts[:40], 2)]
+    assert 0.7 < max(found) < 0.8 and apart.count() == 0
