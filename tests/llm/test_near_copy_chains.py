@@ -91,3 +91,15 @@ def test_a_band_yields_links_and_not_its_pairs(spark, monkeypatch):
     apart, texts = links(20)
     found = [sum(min(w, b[s]) for s, w in a.items() if s in b) / sum((a | b).values()) for a, b in combinations(texts[:40], 2)]
     assert 0.7 < max(found) < 0.8 and apart.count() == 0
+
+
+def test_long_texts_meet_in_smaller_blocks_and_lose_no_link(spark, monkeypatch):
+    """Few texts of many shingles are cut into blocks, too."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(10)]
+    texts += [f"{t} end" for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = spark.createDataFrame([(7, k, k) for k in range(20)], "band long, node long, component long")
+    pairs = near_dedup.unmet_pairs(rows, near_dedup.outlines(docs, near_dedup.inverse_frequencies(docs)), 0.8)
+    assert sorted(tuple(r) for r in pairs.collect()) == [(k, k + 10) for k in range(10)]
